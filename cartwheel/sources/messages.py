@@ -9,16 +9,24 @@ from cartwheel import schemas
 from cartwheel.functions.codec import encode_utf8_base64
 
 
-def read_messages(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "parquet") -> DataFrame:
+def read_messages(
+    spark: SparkSession,
+    path: str,
+    streaming: bool = False,
+    fmt: str = "parquet",
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Scan delivered messages with a fixed schema: ``message_id, publish_time, data``.
 
     ``fmt="parquet"`` reads a message table; ``fmt="json"`` reads push
     envelopes ``{"message": {"data", "messageId", "publishTime"}}``. With
     ``streaming=True`` the same folder is read as a file stream, each new
     file becoming part of a micro-batch. Nothing is decoded, filtered or
-    deduplicated.
+    deduplicated. ``files_per_batch`` bounds the files of one micro-batch.
     """
     reader = spark.readStream if streaming else spark.read
+    if streaming and files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "parquet":
         return reader.schema(schemas.MESSAGE_SCHEMA).parquet(path)
     if fmt == "json":
