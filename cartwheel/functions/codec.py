@@ -40,28 +40,40 @@ def encode_utf8_base64(text: Column) -> Column:
     return F.regexp_replace(F.base64(F.encode(text, "UTF-8")), r"[\r\n]", "")
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse ``text`` as exactly one strict JSON object.
-
-    Returns ``struct<is_object boolean, fields struct<schema>>``. The text is
-    parsed once, wrapped as ``[text,{marker}]``: the wrapper only reads as a
-    two-element array ending in the marker when ``text`` is a single JSON
-    value with nothing after it, and the first element is a non-NULL struct
-    only when that value is an object. String fields holding other JSON
-    values receive their JSON text; a mistyped number field reads as NULL.
+def parse_wrapped(text: Column, schema: T.StructType) -> Column:
+    """Parse ``text`` wrapped as ``[text,{marker}]`` into an array of ``schema`` structs.
+
+    The wrapper only reads as a two-element array ending in the marker when
+    ``text`` is a single strict JSON value with nothing after it, and the
+    first element is a non-NULL struct only when that value is an object.
+    String fields holding other JSON values receive their JSON text; a
+    mistyped number field reads as NULL.
     """
     element = T.StructType(schema.fields + [T.StructField(_END_MARK, T.IntegerType())])
     wrapped = F.concat(F.lit("["), text, F.lit(',{"' + _END_MARK + '":1}]'))
-    parsed = F.from_json(wrapped, T.ArrayType(element), STRICT_JSON)
+    return F.from_json(wrapped, T.ArrayType(element), STRICT_JSON)
+
+
+def wrapped_is_object(parsed: Column) -> Column:
+    """True when a ``parse_wrapped`` result holds exactly one JSON object."""
     is_object = (
         parsed.isNotNull()
         & (F.size(parsed) == 2)
         & (parsed[1][_END_MARK] == 1)
         & parsed[0].isNotNull()
     )
-    is_object = F.coalesce(is_object, F.lit(False))
-    fields = F.when(is_object, parsed[0].dropFields(_END_MARK))
-    return F.struct(is_object.alias("is_object"), fields.alias("fields"))
+    return F.coalesce(is_object, F.lit(False))
+
+
+def wrapped_fields(parsed: Column) -> Column:
+    """The object's fields from a ``parse_wrapped`` result, NULL when it is not one object."""
+    return F.when(wrapped_is_object(parsed), parsed[0].dropFields(_END_MARK))
+
+
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """``struct<is_object, fields>`` of ``text`` parsed as exactly one strict JSON object."""
+    parsed = parse_wrapped(text, schema)
+    return F.struct(wrapped_is_object(parsed).alias("is_object"), wrapped_fields(parsed).alias("fields"))
 
 
 def one_line(text: Column) -> Column:

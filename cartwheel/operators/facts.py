@@ -15,7 +15,10 @@ from cartwheel import schemas
 from cartwheel.functions.money import exact_sum, from_units, to_units
 from cartwheel.operators.staging import with_ad_defaults
 
-_type = F.col("event_type")
+
+
+def _type() -> F.Column:
+    return F.col("event_type")
 
 
 def fct_user_sessions(events: DataFrame) -> DataFrame:
@@ -27,15 +30,15 @@ def fct_user_sessions(events: DataFrame) -> DataFrame:
     combined on the map side, so a shopper holding a large share of all
     events is reduced before the shuffle.
     """
-    rows = events.where(_type.isin(*schemas.EVENT_TYPES))
-    revenue = F.when(_type == schemas.PURCHASE, F.col("price")).otherwise(F.lit(0.0))
+    rows = events.where(_type().isin(*schemas.EVENT_TYPES))
+    revenue = F.when(_type() == schemas.PURCHASE, F.col("price")).otherwise(F.lit(0.0))
     grouped = rows.groupBy(F.col("date_key").alias("session_date"), "user_id").agg(
         F.min("occurred_at").alias("session_start_at"),
         F.max("occurred_at").alias("session_end_at"),
-        F.count_if(_type == schemas.PAGE_VIEW).alias("total_page_views"),
-        F.count_if(_type == schemas.ADD_TO_CART).alias("total_cart_adds"),
-        F.count_if(_type == schemas.PURCHASE).alias("total_purchases"),
-        F.count_if(_type == schemas.AD_CLICK).alias("total_ad_clicks"),
+        F.count_if(_type() == schemas.PAGE_VIEW).alias("total_page_views"),
+        F.count_if(_type() == schemas.ADD_TO_CART).alias("total_cart_adds"),
+        F.count_if(_type() == schemas.PURCHASE).alias("total_purchases"),
+        F.count_if(_type() == schemas.AD_CLICK).alias("total_ad_clicks"),
         exact_sum(revenue).alias("total_session_revenue"),
         F.count(F.lit(1)).alias("_events"),
     )
@@ -72,8 +75,8 @@ def fct_daily_product_performance(events: DataFrame) -> DataFrame:
     and two outer joins, and only aggregated rows are shuffled.
     """
     funnel_types = [schemas.PAGE_VIEW, schemas.ADD_TO_CART, schemas.PURCHASE]
-    rows = events.where(_type.isin(*funnel_types))
-    is_view = _type == schemas.PAGE_VIEW
+    rows = events.where(_type().isin(*funnel_types))
+    is_view = _type() == schemas.PAGE_VIEW
     cells = rows.groupBy(
         "date_key",
         "location",
@@ -91,7 +94,7 @@ def fct_daily_product_performance(events: DataFrame) -> DataFrame:
     )
 
     def cell_total(event_type: str, value: str) -> F.Column:
-        return F.when(keys_present, F.sum(F.when(_type == event_type, F.col(value))).over(cell))
+        return F.when(keys_present, F.sum(F.when(_type() == event_type, F.col(value))).over(cell))
 
     spread = cells.select(
         "*",
@@ -115,15 +118,16 @@ def fct_daily_product_performance(events: DataFrame) -> DataFrame:
 
 
 def _ad_clicks(events: DataFrame) -> DataFrame:
-    return with_ad_defaults(events.where(_type == schemas.AD_CLICK))
+    return with_ad_defaults(events.where(_type() == schemas.AD_CLICK))
 
 
-CAMPAIGN_KEYS = [F.col("date_key").alias("click_date"), "ad_source", "campaign_id", "location"]
+def _campaign_keys() -> list:
+    return [F.col("date_key").alias("click_date"), "ad_source", "campaign_id", "location"]
 
 
 def fct_ad_campaigns(events: DataFrame) -> DataFrame:
     """Distinct clicks and distinct users per UTC day, ad source, campaign and location (exact)."""
-    return _ad_clicks(events).groupBy(*CAMPAIGN_KEYS).agg(
+    return _ad_clicks(events).groupBy(*_campaign_keys()).agg(
         F.count_distinct("event_id").alias("total_clicks"),
         F.count_distinct("user_id").alias("unique_users_reached"),
     )
@@ -139,7 +143,7 @@ def fct_ad_campaigns_approx(events: DataFrame, rsd: float = APPROX_RSD) -> DataF
     Same groups as ``fct_ad_campaigns``; each count is an estimate. Sketches
     merge on the map side, so no distinct values are shuffled.
     """
-    return _ad_clicks(events).groupBy(*CAMPAIGN_KEYS).agg(
+    return _ad_clicks(events).groupBy(*_campaign_keys()).agg(
         F.approx_count_distinct("event_id", rsd).cast("long").alias("total_clicks"),
         F.approx_count_distinct("user_id", rsd).cast("long").alias("unique_users_reached"),
     )
@@ -147,7 +151,7 @@ def fct_ad_campaigns_approx(events: DataFrame, rsd: float = APPROX_RSD) -> DataF
 
 def fct_sales_transactions(events: DataFrame) -> DataFrame:
     """One row per purchase event: id, user, time, product name, revenue and location."""
-    return events.where(_type == schemas.PURCHASE).select(
+    return events.where(_type() == schemas.PURCHASE).select(
         F.col("event_id").alias("transaction_id"),
         "user_id",
         F.col("occurred_at").alias("transaction_time"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
-from cartwheel.functions.codec import decode_base64_utf8, parse_object
+from cartwheel.functions.codec import decode_base64_utf8, parse_wrapped, wrapped_fields, wrapped_is_object
 from cartwheel.functions.timeparse import is_iso_timestamp, written_day, written_month, written_year
 
 VALID = "valid"
@@ -39,7 +39,7 @@ def assess_messages(messages: DataFrame) -> DataFrame:
     path keys ``year, month, day`` of the date as written.
     """
     decoded = messages.withColumn("payload", decode_base64_utf8(F.col("data")))
-    return judge_payloads(decoded, messages.columns)
+    return judge_payloads(decoded, messages.columns + ["payload"])
 
 
 def judge_payloads(texts: DataFrame, keep: list[str]) -> DataFrame:
@@ -48,13 +48,19 @@ def judge_payloads(texts: DataFrame, keep: list[str]) -> DataFrame:
     Returns the ``keep`` columns with ``payload, decoded, is_object``, the
     event fields, ``status, error, year, month, day``.
     """
-    parsed = texts.withColumn("_parsed", parse_object(F.col("payload"), schemas.EVENT_SCHEMA))
+    # The parse runs inside a one-row generator: filters on the verdict stop
+    # above it instead of being pushed down with the parse inlined into them.
+    parsed = texts.select(
+        *keep,
+        F.explode(F.array(parse_wrapped(F.col("payload"), schemas.EVENT_SCHEMA))).alias("_parsed"),
+    )
+    parsed = parsed.withColumn("_fields", wrapped_fields(F.col("_parsed")))
     fields = parsed.select(
         *[name for name in keep if name != "payload"],
         "payload",
         F.col("payload").isNotNull().alias("decoded"),
-        F.col("_parsed.is_object").alias("is_object"),
-        *[F.col("_parsed.fields").getField(name).alias(name) for name in schemas.EVENT_FIELDS],
+        wrapped_is_object(F.col("_parsed")).alias("is_object"),
+        *[F.col("_fields").getField(name).alias(name) for name in schemas.EVENT_FIELDS],
     )
     missing = (F.coalesce(F.col("timestamp"), F.lit("")) == "") | (
         F.coalesce(F.col("event_type"), F.lit("")) == ""
