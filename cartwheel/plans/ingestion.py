@@ -37,6 +37,29 @@ def _lake_exists(spark: SparkSession, path: str) -> bool:
     return read_table(spark, path, lake_io.FILE_SCHEMA) is not None
 
 
+# Partitions up to which the touched set is listed as a literal partition filter.
+MAX_LISTED_PARTITIONS = 20_000
+
+
+def touched_partitions(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored objects in the partitions that ``winners`` touch.
+
+    A batch touches at most (event types x written days) partitions, so the
+    list is collected and applied as a filter on the partition columns,
+    which prunes the lake scan to those folders. A larger list falls back
+    to a broadcast semi join.
+    """
+    keys = winners.select(*schemas.PARTITION_KEYS).distinct()
+    listed = keys.limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(listed) > MAX_LISTED_PARTITIONS:
+        return stored.join(F.broadcast(keys), on=schemas.PARTITION_KEYS, how="left_semi")
+    if not listed:
+        return stored.limit(0)
+    partition = F.struct(*[F.col(name) for name in schemas.PARTITION_KEYS])
+    wanted = [F.struct(*[F.lit(value) for value in row]) for row in listed]
+    return stored.where(partition.isin(*wanted))
+
+
 def merge_into_lake(spark: SparkSession, winners: DataFrame, lake_path: str, stage_path: str) -> int:
     """Replace the lake partitions that ``winners`` touch by their merged content.
 
@@ -54,9 +77,8 @@ def merge_into_lake(spark: SparkSession, winners: DataFrame, lake_path: str, sta
         *schemas.PARTITION_KEYS,
     )
     if _lake_exists(spark, lake_path):
-        touched = F.broadcast(winners.select(*schemas.PARTITION_KEYS).distinct())
         stored = spark.read.schema(lake_io.FILE_SCHEMA).parquet(lake_path)
-        in_touched = stored.join(touched, on=schemas.PARTITION_KEYS, how="left_semi")
+        in_touched = touched_partitions(stored, winners)
         new_keys = winners.select(*schemas.PARTITION_KEYS, checks.object_key(F.col("event_id")).alias("_key"))
         kept = in_touched.withColumn("_key", checks.object_key(F.col("event_id"))).join(
             new_keys, on=schemas.PARTITION_KEYS + ["_key"], how="left_anti"
