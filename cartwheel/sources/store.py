@@ -41,7 +41,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """The stored table at ``path``, or None when nothing is stored there."""
     try:
         df = spark.read.schema(schema).parquet(path)
-        df.limit(1).count()
     except AnalysisException:
         return None
     return df.select(*schema.fieldNames())
