@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from cartwheel import schemas
 from cartwheel.operators import ingest as checks
-from cartwheel.session import scratch_dir
 from cartwheel.sources import lake as lake_io
 from cartwheel.sources import quarantine as quarantine_io
 from cartwheel.sources.store import read_table
@@ -29,7 +28,6 @@ from cartwheel.sources.store import read_table
 class IngestResult:
     """What one ingestion run did."""
 
-    new_objects: int
     rejected: int | None
 
 
@@ -60,15 +58,16 @@ def touched_partitions(stored: DataFrame, winners: DataFrame) -> DataFrame:
     return stored.where(partition.isin(*wanted))
 
 
-def merge_into_lake(spark: SparkSession, winners: DataFrame, lake_path: str, stage_path: str) -> int:
+def merge_into_lake(spark: SparkSession, winners: DataFrame, lake_path: str) -> None:
     """Replace the lake partitions that ``winners`` touch by their merged content.
 
     ``winners`` holds one new object per key (``body``, the event fields and
     the path keys). Stored objects of the touched partitions whose key has
-    no new object are kept with their original ``stored_at``. The merged
-    partitions are first written to ``stage_path`` (a table on shared
-    storage, so a lost executor never forces a re-read of a half-replaced
-    lake), then swapped into the lake as whole partitions.
+    no new object are kept with their original ``stored_at``. The merge is
+    written straight into the lake with dynamic partition overwrite: the
+    stored files are only replaced when the job commits, after every task
+    has read them, so a retried task still reads the old partitions, and
+    each partition is swapped as a whole.
     """
     new_objects = winners.select(
         "body",
@@ -86,15 +85,7 @@ def merge_into_lake(spark: SparkSession, winners: DataFrame, lake_path: str, sta
         merged = new_objects.unionByName(kept.select(*new_objects.columns))
     else:
         merged = new_objects
-    (
-        merged.hint("rebalance", *schemas.PARTITION_KEYS)
-        .write.mode("errorifexists")
-        .partitionBy(*schemas.PARTITION_KEYS)
-        .parquet(stage_path)
-    )
-    staged = spark.read.schema(lake_io.FILE_SCHEMA).parquet(stage_path)
-    lake_io.write_lake(staged.select(*lake_io.FILE_SCHEMA.fieldNames()), lake_path, replace_partitions=True)
-    return staged.count()
+    lake_io.write_lake(merged, lake_path, replace_partitions=True)
 
 
 def ingest(
@@ -115,12 +106,16 @@ def ingest(
     """
     assessed = checks.assess_messages(messages)
     winners = checks.latest_per_object(checks.valid_events(assessed)).withColumnRenamed("payload", "body")
-    stage = scratch_dir(spark, "lake-merge")
-    new_objects = merge_into_lake(spark, winners, lake_path, stage)
+    # Used twice (the touched partitions, then the merge); recomputed if a cached block is lost.
+    winners = winners.persist()
+    try:
+        merge_into_lake(spark, winners, lake_path)
+    finally:
+        winners.unpersist()
     rejected = quarantine_io.write_quarantine(
         checks.rejected_records(assessed), quarantine_path, now=now, batch_id=batch_id
     )
-    return IngestResult(new_objects=new_objects, rejected=rejected)
+    return IngestResult(rejected=rejected)
 
 
 def write_new_lake(spark: SparkSession, messages: DataFrame, lake_path: str) -> DataFrame:
@@ -141,5 +136,5 @@ def recover_quarantine(spark: SparkSession, records: DataFrame, lake_path: str)
     ordered = recovered.withColumn("publish_time", F.col("object_name")).withColumn("data", F.col("payload"))
     ordered = ordered.withColumn("message_id", F.lit(None).cast("long"))
     winners = checks.latest_per_object(ordered).withColumnRenamed("payload", "body")
-    merge_into_lake(spark, winners, lake_path, scratch_dir(spark, "lake-recover"))
+    merge_into_lake(spark, winners, lake_path)
     return checks.recovered_events(records)

@@ -103,7 +103,7 @@ def snapshot_objects(rows: DataFrame) -> DataFrame:
     """
     body = F.to_json(F.struct(*[F.col(name) for name in schemas.EVENT_FIELDS]))
     extra = ["stored_at"] if "stored_at" in rows.columns else []
-    return rows.select(body.alias("body"), *schemas.PARTITION_KEYS, *extra)
+    return rows.select(body.alias("body"), *_BODY_FIELDS, *schemas.PARTITION_KEYS, *extra)
 
 
 def compact_lake(spark: SparkSession, source: str, target: str) -> DataFrame:
