@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import enrich, facts, ingest, monitoring, quality, reports, staging
-from cartwheel.session import use_utc
+from cartwheel.plans.ingestion import write_new_lake
+from cartwheel.plans.refresh import refresh_all as run_refresh_all
+from cartwheel.session import scratch_dir, use_utc
 from cartwheel.sources import lake as lake_io
 from cartwheel.sources import messages as message_io
-from cartwheel.sources import tables
+from cartwheel.sources import quarantine, tables
 
 
 def _lake(spark: SparkSession, root: str) -> DataFrame:
@@ -224,9 +226,6 @@ def delivery_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def write_lake(spark: SparkSession, root: str) -> DataFrame:
     """Store the deduplicated valid messages in an empty lake; its objects read back."""
-    from cartwheel.plans.ingestion import write_new_lake
-    from cartwheel.session import scratch_dir
-
     return write_new_lake(spark, _messages(spark, root), scratch_dir(spark, "lake"))
 
 
@@ -236,30 +235,22 @@ DEFAULT_QUARANTINE_TIME = "2026-05-08T00:00:00"
 
 def write_quarantine(spark: SparkSession, root: str, now: str = DEFAULT_QUARANTINE_TIME) -> DataFrame:
     """Append the rejected messages to an empty quarantine; the records read back."""
-    from cartwheel.session import scratch_dir
-    from cartwheel.sources import quarantine
-
     path = scratch_dir(spark, "quarantine")
     quarantine.write_quarantine(ingest.route_rejected(_messages(spark, root)), path, now=now)
     return quarantine.read_quarantine(spark, path)
 
 
-# Reference time of the retention job when none is given.
+# Default moment from which the retention period is counted back.
 DEFAULT_RETENTION_TIME = "2026-04-30T12:00:00"
 
 
 def expire_quarantine(spark: SparkSession, root: str, now: str = DEFAULT_RETENTION_TIME, days: int = 14) -> DataFrame:
     """Quarantine records still within the retention period, all columns unchanged."""
-    from cartwheel.sources import quarantine
-
     use_utc(spark)
     return quarantine.expire_quarantine(tables.quarantine_records(spark, root), now, days)
 
 
 def refresh_all(spark: SparkSession, root: str) -> DataFrame:
     """A first daily run into an empty warehouse: ``table_name, written, stored_rows``."""
-    from cartwheel.plans.refresh import refresh_all as run
-    from cartwheel.session import scratch_dir
-
-    report = run(spark, _lake(spark, root), scratch_dir(spark, "warehouse"))
+    report = run_refresh_all(spark, _lake(spark, root), scratch_dir(spark, "warehouse"))
     return report.to_frame(spark)
