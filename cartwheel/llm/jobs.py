@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import exact_dedup, quality_rules
+from cartwheel.llm import exact_dedup, mixing, quality_rules, sharding
+from cartwheel.llm.text import whole_text
 from cartwheel.sources.tables import load
 
 
@@ -33,3 +34,26 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     return exact_dedup.find_copies(spark, load(spark, root, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def mix_sources(spark: SparkSession, root: str) -> DataFrame:
+    """What a curriculum of 150% of all words takes from every document, and when in training."""
+    taken = (F.size("moments") * F.col("size")).cast("long")
+    return mixing.plan_mix(spark, load(spark, root, "documents")).select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "moments"
+    )
+
+
+def shuffled_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
+    """Shard and place of every document after a shuffle into training shards, read back from the files."""
+    rows = sharding.shard_documents(spark, load(spark, root, "documents"), shards)
+    text = whole_text("record.text")
+    return rows.select(
+        "record.doc_id",
+        sharding.record_size(text).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        "grown_shard",
+    )
