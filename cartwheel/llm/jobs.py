@@ -6,10 +6,12 @@ and returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import exact_dedup, mixing, quality_rules, sharding
+from cartwheel.llm import bpe, exact_dedup, mixing, quality_rules, sharding, simhash
 from cartwheel.llm.text import whole_text
 from cartwheel.sources.tables import load
 
@@ -57,3 +59,26 @@ def shuffled_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFram
         "slot",
         "grown_shard",
     )
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose fingerprints are linked, named by their smallest document id."""
+    print_text = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return simhash.find_groups(spark, load(spark, root, "documents")).select(
+        "doc_id", print_text.alias("fingerprint"), "component_id"
+    )
+
+
+def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text decoded from them.
+
+    The vocabulary file is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names if none is given.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return bpe.encode_documents(spark, load(spark, root, "documents"), path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
