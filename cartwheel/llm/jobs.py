@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import bpe, exact_dedup, mixing, quality_rules, sharding, simhash
+from cartwheel.llm import bpe, exact_dedup, katz, mixing, quality_classifier, quality_rules, sharding, simhash, warc
 from cartwheel.llm.text import whole_text
 from cartwheel.sources.tables import load
 
@@ -82,3 +82,27 @@ def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None)
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Type, payload digest and reference of every page's record, read back from archives that store payloads once."""
+    return warc.archive_pages(spark, load(spark, root, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def graded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Expected grade and chance of the top grade for every document.
+
+    The ratings are 0 for poor text, 1 for sound but toxic text and 2 for sound text.
+    """
+    docs, labels = load(spark, root, "documents"), load(spark, root, "labels")
+    ratings = labels.select("doc_id", F.when(F.col("quality") == 1, 2 - F.col("toxic")).otherwise(0 * F.col("quality")).alias("grade"))
+    return quality_classifier.grade_documents(spark, docs, quality_classifier.fit_ratings(docs, ratings))
+
+
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a language model of four fifths of the corpus."""
+    docs = load(spark, root, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    return katz.score_documents(spark, docs, fold == 1)
