@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import bpe, exact_dedup, katz, mixing, quality_classifier, quality_rules, sharding, simhash, warc
+from cartwheel.llm import (
+    bpe,
+    exact_dedup,
+    katz,
+    line_dedup,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    warc,
+)
 from cartwheel.llm.text import whole_text
 from cartwheel.sources.tables import load
 
@@ -106,3 +117,8 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = load(spark, root, "documents")
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     return katz.score_documents(spark, docs, fold == 1)
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers of the lines of every document that repeat an earlier line exactly or up to one word."""
+    return line_dedup.repeated_lines(spark, load(spark, root, "documents")).select("doc_id", "n_lines", "removed")
