@@ -42,8 +42,8 @@ PLACES = FREQUENT_WORDS + 2
 DISCOUNTED = 5
 SHARED_PAIR = 1e-6
 END = np.frombuffer(xxhash.xxh64_digest(b"\n"), np.int64)
-TOKENS_AT_ONCE = 2_000_000
-TOKENS_PER_BUCKET = 8_000_000
+TOKENS_AT_ONCE = 1_000_000
+TOKENS_PER_BUCKET = 3_000_000
 
 
 def text_tokens(text: str) -> np.ndarray:
@@ -241,8 +241,8 @@ def _request_task(shared, buckets: int) -> Callable[[Iterable[pa.RecordBatch]],
         types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.list_(pa.float64()))]
         names = ["bucket", "n", "rows", "keys", "owners", "sums"]
         for batch in batches:
-            for start in range(0, batch.num_rows, 4000):
-                part = batch.slice(start, 4000)
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
                 found = requests(model, part.column(0).to_numpy(), part.column(1).to_pylist())
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names)
 
