@@ -165,8 +165,9 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     partners = halves.join(shared, "half", "left_semi").select("line", "first").distinct()
     wanted = partners.groupBy(F.col("first.doc_id").alias("of_doc")).agg(F.collect_list(F.struct("line", "first.line_no")).alias("wanted"))
     wanted = store(spark, wanted, "lines-with-partners")
+    # Sorted on both sides at every size, so that the cost follows the input.
     variants = (
-        texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("of_doc"))).select("doc_id", "text", "wanted").mapInArrow(_variant_task, VARIANT)
+        texts.join(wanted.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of_doc"))).select("doc_id", "text", "wanted").mapInArrow(_variant_task, VARIANT)
     )
     words = wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0
     parts = 1 + 50 * words // ROWS_PER_GROUP
