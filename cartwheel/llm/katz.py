@@ -44,6 +44,7 @@ SHARED_PAIR = 1e-6
 END = np.frombuffer(xxhash.xxh64_digest(b"\n"), np.int64)
 TOKENS_AT_ONCE = 1_000_000
 TOKENS_PER_BUCKET = 3_000_000
+LEAST_BUCKETS = 65  # lookups of small corpora use many tasks too
 
 
 def text_tokens(text: str) -> np.ndarray:
@@ -280,8 +281,9 @@ def _answer_task(shared) -> Callable[[pa.Table, pa.Table], pa.Table]:
             sums.append(own_sums)
         used, place = np.unique(np.concatenate(rows), return_inverse=True)
         all_sums = np.concatenate(sums)
-        columns = [np.bincount(place, all_sums[:, i], len(used)) for i in range(4)]
-        return pa.table([used, *columns], names=["row", "n_tokens", "n_known", "base_score", "score"])
+        columns = [np.bincount(place, all_sums[:, i], len(used)).astype(float) for i in range(4)]
+        told = np.any(columns, axis=0)
+        return pa.table([used[told], *(c[told] for c in columns)], names=["row", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
@@ -294,7 +296,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column) -> D
     """
     held_out = F.coalesce(held_out, F.lit(False))
     model, counts = learn(spark, docs.where(~held_out))
-    buckets = 1 + 2 * math.ceil(model.tokens / TOKENS_PER_BUCKET / 2)
+    buckets = max(LEAST_BUCKETS, 1 + 2 * math.ceil(model.tokens / TOKENS_PER_BUCKET / 2))
     shared = spark.sparkContext.broadcast(vars(model))
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), whole_text().alias("text"))
     requests = numbered.select("row", "text").mapInArrow(_request_task(shared, buckets), REQUEST)

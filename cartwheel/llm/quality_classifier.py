@@ -18,6 +18,7 @@ An empty table of documents gives an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -57,7 +58,7 @@ class GradeModel:
         return float(self.weights[features].sum() / np.log(2.0 + len(features)))
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray, epochs: int = 15, rate: float = 0.5, decay: float = 1e-4) -> GradeModel:
+def fit(rows: list[np.ndarray], grades: np.ndarray, steps: int = 600, rate: float = 0.5, decay: float = 1e-4) -> GradeModel:
     """Maximum likelihood by adaptive gradient steps over shuffled batches; reruns agree."""
     levels = int(grades.max()) if len(grades) else 0
     if levels < 1 or len(np.unique(grades)) < 2:
@@ -67,9 +68,10 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, epochs: int = 15, rate: floa
     thresholds, seen_thresholds = np.log((1 - tails) / tails), np.full(levels, 1e-6)
     sizes = np.array([len(r) for r in rows])
     random = np.random.default_rng(0)
-    for _ in range(epochs):
+    batches = max(1, len(rows) // 200)
+    for _ in range(math.ceil(steps / batches)):
         order = random.permutation(len(rows))
-        for batch in np.array_split(order, max(1, len(rows) // 200)):
+        for batch in np.array_split(order, batches):
             features = np.concatenate([rows[i] for i in batch])
             owner = np.repeat(np.arange(len(batch)), sizes[batch])
             scale = 1 / np.log(2.0 + sizes[batch])
