@@ -5,12 +5,14 @@ missing padding, and its JSON reader accepts trailing text after a value;
 both are tightened here so that only well-formed messages pass.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # RFC 4648 base64 with '=' padding: whole quanta of four characters.
-BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64_PATTERN = r"\A(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 # Strict JSON: double quotes only, no NaN or Infinity literals, no leading zeros,
 # no comments, no unquoted control characters.
@@ -25,8 +27,8 @@ STRICT_JSON = {
     "mode": "PERMISSIVE",
 }
 
-# Name of the marker object appended after a payload; see parse_object.
-_END_MARK = "payload_end_mark_"
+# Field of the marker object appended after a payload, new in every run so that no payload can contain it.
+_END_MARK = f"payload_end_{uuid4().hex}"
 
 
 def decode_base64_utf8(data: Column) -> Column:

@@ -1,25 +1,28 @@
 """Exact money arithmetic.
 
 Double sums depend on the order of addition, which differs between runs and
-engines. Sums here round each value to four decimals and add them as 64-bit
-integers of ten-thousandths, which is exact, fast in generated code and
-order-independent; the total is then the double nearest the exact value.
+engines. Sums here round each value to four decimals and add decimals, which
+is exact and order-independent; the total is then the double nearest the exact
+value. Amounts have up to 24 digits before the point; a larger one is an error.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SCALE = 10_000
+AMOUNT = "decimal(28,4)"
 
 
 def to_units(amount: Column) -> Column:
-    """Ten-thousandths of ``amount``, rounded half up; NULL for NULL or non-finite values."""
-    return (amount.try_cast("decimal(18,4)") * F.lit(SCALE)).cast("long")
+    """``amount`` as a decimal, rounded half up; NULL for NULL or non-finite values."""
+    value = amount.cast("double")
+    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    fits = F.abs(value) < F.lit(1e24)
+    return F.when(finite & fits, value.try_cast(AMOUNT)).when(finite, F.raise_error(F.lit("amount of money out of range")).cast(AMOUNT))
 
 
 def from_units(units: Column) -> Column:
-    """Double value of a count of ten-thousandths."""
-    return units / F.lit(float(SCALE))
+    """Double value of a decimal amount."""
+    return units.cast("double")
 
 
 def exact_sum(amount: Column) -> Column:

@@ -9,12 +9,16 @@ expression here is independent of the session time zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# YYYY-MM-DD, optionally T or space and HH:MM[:SS[.fraction]], optionally Z or ±HH:MM.
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?(?:Z|[+-]\d{2}:\d{2})?$"
+# YYYY-MM-DD, optionally T or space and HH:MM[:SS[.fraction]], optionally Z or ±HH:MM of less than a day.
+ISO_PATTERN = (
+    r"\A\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+)
 
-_OFFSET_SUFFIX = r"(?:Z|[+-]\d{2}:\d{2})$"
-_HAS_TIME = r"^\d{4}-\d{2}-\d{2}[T ]"
+_ZONE = r"(?:Z|[+-]\d{2}:\d{2})\z"
+_OFFSET = r"([+-]\d{2}):(\d{2})\z"
+_DATE_LENGTH, _MINUTE_LENGTH = len("2026-01-19"), len("2026-01-19T12:30")
 
+MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -22,15 +26,20 @@ MICROS_PER_HOUR = 3_600_000_000
 def to_instant(ts: Column) -> Column:
     """The UTC instant of an ISO timestamp; NULL when it does not match the pattern or names no real time.
 
-    Naive values get an explicit ``Z`` (date-only values a midnight), so the
-    result never depends on the session time zone.
+    Missing parts of the time are zero. The time as written is read as UTC and
+    then moved by its offset, so the result never depends on the session time zone.
     """
-    explicit = (
-        F.when(ts.rlike(_OFFSET_SUFFIX), ts)
-        .when(ts.rlike(_HAS_TIME), F.concat(ts, F.lit("Z")))
-        .otherwise(F.concat(ts, F.lit("T00:00:00Z")))
+    written = F.regexp_replace(ts, _ZONE, "")
+    whole = (
+        F.when(F.length(written) == _DATE_LENGTH, F.concat(written, F.lit("T00:00:00Z")))
+        .when(F.length(written) == _MINUTE_LENGTH, F.concat(written, F.lit(":00Z")))
+        .otherwise(F.concat(written, F.lit("Z")))
     )
-    return F.when(ts.rlike(ISO_PATTERN), explicit.try_cast("timestamp"))
+    hours = F.regexp_extract(ts, _OFFSET, 1)
+    minutes = F.concat(F.substring(hours, 1, 1), F.regexp_extract(ts, _OFFSET, 2)).try_cast("int")
+    offset = F.coalesce(hours.try_cast("bigint") * 60 + minutes, F.lit(0))
+    instant = F.timestamp_micros(F.unix_micros(whole.try_cast("timestamp")) - offset * F.lit(MICROS_PER_MINUTE))
+    return F.when(ts.rlike(ISO_PATTERN), instant)
 
 
 def is_iso_timestamp(ts: Column) -> Column:

@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import enrich, facts, ingest, monitoring, quality, reports, staging
-from cartwheel.plans.ingestion import write_new_lake
+from cartwheel.plans.incremental import FACTS
+from cartwheel.plans.ingestion import recover_quarantine, write_new_lake
+from cartwheel.plans.refresh import require_quality
 from cartwheel.plans.refresh import refresh_all as run_refresh_all
 from cartwheel.session import scratch_dir, use_utc
 from cartwheel.sources import lake as lake_io
 from cartwheel.sources import messages as message_io
-from cartwheel.sources import quarantine, tables
+from cartwheel.sources import quarantine, store, tables
 
 
 def _lake(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +36,14 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return staging.stage_events(_lake(spark, root))
 
 
+def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written as table ``name`` under a fresh folder, facts by day, and read back."""
+    path = scratch_dir(spark, name)
+    day = FACTS[name].date_column if name in FACTS else None
+    store.write_table(rows, path, [day] if day else None)
+    return store.read_table(spark, path, rows.schema)
+
+
 # Message ingestion steps
 
 
@@ -72,8 +82,9 @@ def encode_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Store quarantined events that pass today in an empty lake; the records they come from."""
     use_utc(spark)
-    return ingest.recovered_events(tables.quarantine_records(spark, root))
+    return recover_quarantine(spark, tables.quarantine_records(spark, root), scratch_dir(spark, "recovered-lake"))
 
 
 # Lake reads and lookups
@@ -126,15 +137,15 @@ def stg_ad_clicks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fct_user_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return facts.fct_user_sessions(_events(spark, root))
+    return _stored(spark, facts.fct_user_sessions(_events(spark, root)), "fct_user_sessions")
 
 
 def fct_daily_product_performance(spark: SparkSession, root: str) -> DataFrame:
-    return facts.fct_daily_product_performance(_events(spark, root))
+    return _stored(spark, facts.fct_daily_product_performance(_events(spark, root)), "fct_daily_product_performance")
 
 
 def fct_ad_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    return facts.fct_ad_campaigns(_events(spark, root))
+    return _stored(spark, facts.fct_ad_campaigns(_events(spark, root)), "fct_ad_campaigns")
 
 
 def fct_ad_campaigns_approx(spark: SparkSession, root: str) -> DataFrame:
@@ -142,36 +153,37 @@ def fct_ad_campaigns_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fct_sales_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return facts.fct_sales_transactions(_events(spark, root))
+    return _stored(spark, facts.fct_sales_transactions(_events(spark, root)), "fct_sales_transactions")
 
 
 # Reports over full fact builds
 
 
 def rpt_top_products(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rpt_top_products(fct_daily_product_performance(spark, root))
+    return _stored(spark, reports.rpt_top_products(facts.fct_daily_product_performance(_events(spark, root))), "rpt_top_products")
 
 
 def rpt_regional_performance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rpt_regional_performance(fct_daily_product_performance(spark, root))
+    return _stored(spark, reports.rpt_regional_performance(facts.fct_daily_product_performance(_events(spark, root))), "rpt_regional_performance")
 
 
-def rpt_customer_ltv(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rpt_customer_ltv(fct_user_sessions(spark, root))
+def rpt_customer_ltv(spark: SparkSession, root: str, limit: int = 1000) -> DataFrame:
+    return _stored(spark, reports.rpt_customer_ltv(facts.fct_user_sessions(_events(spark, root)), limit), "rpt_customer_ltv")
 
 
 def rpt_user_engagement(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rpt_user_engagement(fct_user_sessions(spark, root))
+    return _stored(spark, reports.rpt_user_engagement(facts.fct_user_sessions(_events(spark, root))), "rpt_user_engagement")
 
 
 def rpt_peak_traffic_hours(spark: SparkSession, root: str) -> DataFrame:
-    return reports.rpt_peak_traffic_hours(staging.stg_page_views(_lake(spark, root)))
+    return _stored(spark, reports.rpt_peak_traffic_hours(staging.stg_page_views(_lake(spark, root))), "rpt_peak_traffic_hours")
 
 
 # Quality and monitoring
 
 
-def check_quality(spark: SparkSession, root: str) -> DataFrame:
+def check_quality(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """The stored results of all checks; with ``strict``, failing checks raise ``QualityGateFailed``."""
     events = _events(spark, root)
     built = {
         "fct_user_sessions": facts.fct_user_sessions(events),
@@ -179,7 +191,10 @@ def check_quality(spark: SparkSession, root: str) -> DataFrame:
         "fct_ad_campaigns": facts.fct_ad_campaigns(events),
         "fct_sales_transactions": facts.fct_sales_transactions(events),
     }
-    return quality.check_quality(_lake(spark, root), built)
+    results = _stored(spark, quality.check_quality(_lake(spark, root), built), "quality_checks")
+    if strict:
+        require_quality(results)
+    return results
 
 
 def audit_journeys(spark: SparkSession, root: str) -> DataFrame:
@@ -245,9 +260,12 @@ DEFAULT_RETENTION_TIME = "2026-04-30T12:00:00"
 
 
 def expire_quarantine(spark: SparkSession, root: str, now: str = DEFAULT_RETENTION_TIME, days: int = 14) -> DataFrame:
-    """Quarantine records still within the retention period, all columns unchanged."""
+    """A new quarantine store without the expired day partitions; its records, all columns unchanged."""
     use_utc(spark)
-    return quarantine.expire_quarantine(tables.quarantine_records(spark, root), now, days)
+    kept = quarantine.expire_quarantine(tables.quarantine_records(spark, root), now, days)
+    path = scratch_dir(spark, "quarantine-retained")
+    store.write_table(kept, path, ["year", "month", "day"])
+    return store.read_table(spark, path, kept.schema)
 
 
 def refresh_all(spark: SparkSession, root: str) -> DataFrame:

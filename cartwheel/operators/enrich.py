@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.sizing import broadcast_if_small
-
 
 def _catalog_side(catalog: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        catalog.select(
-            "product_id",
-            F.col("product_name").alias("catalog_name"),
-            F.col("category").alias("catalog_category"),
-            F.col("price").alias("list_price"),
-        )
+    return catalog.select(
+        "product_id",
+        F.col("product_name").alias("catalog_name"),
+        F.col("category").alias("catalog_category"),
+        F.col("price").alias("list_price"),
     )
 
 

@@ -127,12 +127,34 @@ def refresh_fact(
         if strategy == APPEND:
             store.append_table(built, path, [spec.date_column])
         else:
-            store.replace_partitions(built, path, [spec.date_column])
+            _replace_days(spark, spec, built, path, target, start)
     else:
         _refresh_sales(spark, spec, lake, path, target, mark, strategy, lookback_days)
     return store.read_table(spark, path, spec.schema)
 
 
+def _replace_days(spark: SparkSession, spec: FactSpec, built: DataFrame, path: str, target: DataFrame, start: date) -> None:
+    """Put ``built`` in the place of all stored days from ``start`` on; days without rows any more get an empty file."""
+    column = spec.date_column
+    staged_path = scratch_dir(spark, f"{spec.name}-days")
+    built.write.parquet(staged_path)
+    staged = spark.read.schema(spec.schema).parquet(staged_path)
+    emptied = target.where(F.col(column) >= F.lit(start)).select(column).distinct().subtract(staged.select(column)).collect()
+    store.replace_partitions(staged, path, [column])
+    for (day,) in emptied:
+        staged.limit(0).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
+
+
+def append_missing_sales(rows: DataFrame, path: str, target: DataFrame | None, since) -> None:
+    """Append the sales in ``rows`` (none before ``since``) that the table at ``path`` does not hold."""
+    if target is not None:
+        held = target.where(F.col("transaction_time").isNull() | (F.col("transaction_time") >= F.lit(since)))
+        held = held.select("transaction_id", "transaction_time")
+        same = [rows[name].eqNullSafe(held[name]) for name in held.columns]
+        rows = rows.join(held, on=same, how="left_anti")
+    store.append_table(rows, path)
+
+
 def _refresh_sales(
     spark: SparkSession,
     spec: FactSpec,
@@ -149,13 +171,6 @@ def _refresh_sales(
     # One spare day keeps the date prefilter wide of any time-zone rendering of the mark.
     rows = spec.build(events_from(lake, start.date() - timedelta(days=1))).where(F.col(time_col) > F.lit(start))
     if strategy == REPLACE:
-        held = target.select("transaction_id", time_col)
-        rows = rows.join(
-            held,
-            on=[rows["transaction_id"].eqNullSafe(held["transaction_id"]), rows[time_col].eqNullSafe(held[time_col])],
-            how="left_anti",
-        )
-    # The slice is computed from the table it is appended to: stage it on shared storage first.
-    staged_path = scratch_dir(spark, "sales-slice")
-    rows.write.mode("errorifexists").parquet(staged_path)
-    store.append_table(spark.read.schema(spec.schema).parquet(staged_path), path)
+        append_missing_sales(rows, path, target, start)
+    else:
+        store.append_table(rows, path)

@@ -35,54 +35,44 @@ def _lake_exists(spark: SparkSession, path: str) -> bool:
     return read_table(spark, path, lake_io.FILE_SCHEMA) is not None
 
 
-# Partitions up to which the touched set is listed as a literal partition filter.
-MAX_LISTED_PARTITIONS = 20_000
-
-
 def touched_partitions(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The stored objects in the partitions that ``winners`` touch.
 
-    A batch touches at most (event types x written days) partitions, so the
-    list is collected and applied as a filter on the partition columns,
-    which prunes the lake scan to those folders. A larger list falls back
-    to a broadcast semi join.
+    The written days, which the calendar bounds, are listed as a filter on the
+    partition columns, so the scan reads only their folders; a join then leaves
+    the event types concerned.
     """
+    day = F.struct(*[F.col(name) for name in schemas.DATE_KEYS])
+    days = [F.struct(*[F.lit(value) for value in row]) for row in winners.select(*schemas.DATE_KEYS).distinct().collect()]
     keys = winners.select(*schemas.PARTITION_KEYS).distinct()
-    listed = keys.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(listed) > MAX_LISTED_PARTITIONS:
-        return stored.join(F.broadcast(keys), on=schemas.PARTITION_KEYS, how="left_semi")
-    if not listed:
-        return stored.limit(0)
-    partition = F.struct(*[F.col(name) for name in schemas.PARTITION_KEYS])
-    wanted = [F.struct(*[F.lit(value) for value in row]) for row in listed]
-    return stored.where(partition.isin(*wanted))
+    return stored.where(day.isin(*days) if days else F.lit(False)).join(keys, schemas.PARTITION_KEYS, "left_semi")
 
 
 def merge_into_lake(spark: SparkSession, winners: DataFrame, lake_path: str) -> None:
     """Replace the lake partitions that ``winners`` touch by their merged content.
 
-    ``winners`` holds one new object per key (``body``, the event fields and
-    the path keys). Stored objects of the touched partitions whose key has
-    no new object are kept with their original ``stored_at``. The merge is
-    written straight into the lake with dynamic partition overwrite: the
+    ``winners`` holds one new object per key (``body``, ``publish_time``, the
+    event fields and the path keys). Of a new and a stored object with one key
+    the one published later stays, the new one if their times are equal or the
+    stored time is unknown; so deliveries may be ingested in any order. The merge
+    is written straight into the lake with dynamic partition overwrite: the
     stored files are only replaced when the job commits, after every task
-    has read them, so a retried task still reads the old partitions, and
-    each partition is swapped as a whole.
+    has read them, so a retried task still reads the old partitions.
     """
     new_objects = winners.select(
         "body",
         *[name for name in schemas.EVENT_FIELDS if name != "event_type"],
         F.current_timestamp().alias("stored_at"),
+        "publish_time",
         *schemas.PARTITION_KEYS,
     )
     if _lake_exists(spark, lake_path):
-        stored = spark.read.schema(lake_io.FILE_SCHEMA).parquet(lake_path)
-        in_touched = touched_partitions(stored, winners)
-        new_keys = winners.select(*schemas.PARTITION_KEYS, checks.object_key(F.col("event_id")).alias("_key"))
-        kept = in_touched.withColumn("_key", checks.object_key(F.col("event_id"))).join(
-            new_keys, on=schemas.PARTITION_KEYS + ["_key"], how="left_anti"
-        )
-        merged = new_objects.unionByName(kept.select(*new_objects.columns))
+        stored = touched_partitions(spark.read.schema(lake_io.FILE_SCHEMA).parquet(lake_path), winners)
+        both = new_objects.withColumn("_new", F.lit(1)).unionByName(stored.select(*new_objects.columns).withColumn("_new", F.lit(0)))
+        columns = [name for name in new_objects.columns if name not in schemas.PARTITION_KEYS]
+        latest = F.max(F.struct("publish_time", "_new", *[name for name in columns if name != "publish_time"])).alias("_latest")
+        merged = both.groupBy(*schemas.PARTITION_KEYS, checks.object_key(F.col("event_id")).alias("_key")).agg(latest)
+        merged = merged.select(*[F.col(f"_latest.{name}").alias(name) for name in columns], *schemas.PARTITION_KEYS)
     else:
         merged = new_objects
     lake_io.write_lake(merged, lake_path, replace_partitions=True)
@@ -136,5 +126,5 @@ def recover_quarantine(spark: SparkSession, records: DataFrame, lake_path: str)
     ordered = recovered.withColumn("publish_time", F.col("object_name")).withColumn("data", F.col("payload"))
     ordered = ordered.withColumn("message_id", F.lit(None).cast("long"))
     winners = checks.latest_per_object(ordered).withColumnRenamed("payload", "body")
-    merge_into_lake(spark, winners, lake_path)
+    merge_into_lake(spark, winners.withColumn("publish_time", F.current_timestamp()), lake_path)
     return checks.recovered_events(records)

@@ -132,14 +132,15 @@ def daily_run(
     warehouse: str,
     now: datetime | str | None = None,
     lookback_days: int = incremental.DEFAULT_LOOKBACK_DAYS,
+    run_id: str | None = None,
 ) -> RunReport:
     """Ingest the day's messages, refresh the facts with ``replace``, check, and publish reports.
 
     A rerun after a failure repeats ingestion without changing the lake
-    (new events replace their own objects), writes the quarantine batch of
-    ``now`` once, and adds no sale twice.
+    (new events replace their own objects), writes the quarantine records of
+    ``run_id`` once, and adds no sale twice.
     """
-    result = ingest(spark, messages, lake_path, quarantine_path, now=now)
+    result = ingest(spark, messages, lake_path, quarantine_path, now=now, batch_id=run_id)
     lake = lake_io.read_lake(spark, lake_path)
     refreshed = refresh_all(spark, lake, warehouse, incremental.REPLACE, lookback_days)
     rows = [

@@ -20,7 +20,7 @@ from cartwheel.functions.codec import one_line
 FILE_SCHEMA = T.StructType(
     [T.StructField("body", T.StringType())]
     + [f for f in schemas.EVENT_SCHEMA.fields if f.name != "event_type"]
-    + [T.StructField("stored_at", T.TimestampType())]
+    + [T.StructField("stored_at", T.TimestampType()), T.StructField("publish_time", T.TimestampType())]
     + [T.StructField(name, T.StringType()) for name in schemas.PARTITION_KEYS]
 )
 
@@ -77,12 +77,14 @@ def write_lake(objects: DataFrame, path: str, replace_partitions: bool = False)
     """
     stored_at = F.col("stored_at") if "stored_at" in objects.columns else F.current_timestamp()
     body = one_line(F.col("body"))
+    published = F.col("publish_time") if "publish_time" in objects.columns else F.lit(None)
     has_fields = all(name in objects.columns for name in _BODY_FIELDS)
     fields = [F.col(name) for name in _BODY_FIELDS] if has_fields else body_fields(body)
     rows = objects.select(
         body.alias("body"),
         *fields,
         stored_at.alias("stored_at"),
+        published.cast("timestamp").alias("publish_time"),
         *schemas.PARTITION_KEYS,
     )
     (
@@ -106,6 +108,17 @@ def snapshot_objects(rows: DataFrame) -> DataFrame:
     return rows.select(body.alias("body"), *_BODY_FIELDS, *schemas.PARTITION_KEYS, *extra)
 
 
+def read_json_lake(spark: SparkSession, path: str) -> DataFrame:
+    """Lake rows, as from ``read_lake``, of a lake that holds newline-delimited JSON objects.
+
+    The folders are the same; a file's modification time stands for ``stored_at``.
+    """
+    partitions = [T.StructField(name, T.StringType()) for name in schemas.PARTITION_KEYS]
+    fields = [f for f in schemas.EVENT_SCHEMA.fields if f.name != "event_type"]
+    rows = spark.read.schema(T.StructType(fields + partitions)).json(path)
+    return rows.select(*schemas.LAKE_COLUMNS, F.col("_metadata.file_modification_time").alias("stored_at"))
+
+
 def compact_lake(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite a lake into few large files per partition without changing any object.
 

@@ -9,6 +9,7 @@ never adds its records twice.
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ def as_utc(moment: datetime | str | None) -> datetime:
 
 
 def batch_label(now: datetime) -> str:
-    """Default batch name of a write: its processing time to the microsecond."""
-    return now.strftime("%Y%m%dT%H%M%S%f")
+    """Name of a write that was given none: its processing time and a part that no other write has."""
+    return f"{now.strftime('%Y%m%dT%H%M%S%f')}-{uuid4().hex[:12]}"
 
 
 def write_quarantine(
@@ -56,7 +57,9 @@ def write_quarantine(
 
     Returns the number of records written, or None when no quarantine is
     configured (``path`` is None): then nothing is written and the caller
-    goes on. Writing the same batch again replaces that batch's records.
+    goes on. Writing the same ``batch_id`` again replaces that batch's records,
+    so a job that may be retried names its batch; without a name every write
+    adds its records.
     """
     if path is None:
         return None

@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def _gathered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """``df`` with each partition's rows brought together, so that a partition gets few files."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a whole table, partitioned by ``partition_by`` when given."""
+    df = _gathered(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -17,6 +23,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add rows to a table; stored rows are not changed."""
+    df = _gathered(df, partition_by)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -30,7 +37,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     reader sees the old or the new content of a partition, never a mix.
     """
     (
-        df.write.mode("overwrite")
+        _gathered(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -41,7 +49,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """The stored table at ``path``, or None when nothing is stored there."""
     try:
         df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return df.select(*schema.fieldNames())
 

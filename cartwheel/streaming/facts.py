@@ -1,7 +1,7 @@
 """Fact tables kept up to date while lake rows stream in.
 
-The sales table is a plain projection of purchases: an append-only file
-sink, exactly once through its checkpoint. Campaign reach needs distinct
+The sales table is a plain projection of purchases; each micro-batch appends
+the sales that the table does not hold yet, so a retried batch adds none twice. Campaign reach needs distinct
 counts, which a streaming aggregation cannot keep; instead each micro-batch
 stores its staged clicks under a folder named by the batch id (a retried
 batch overwrites its own folder) and then recomputes, from all stored
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators import facts
 from cartwheel.operators.staging import stage_events
+from cartwheel.plans.incremental import append_missing_sales
 from cartwheel.sources import store
 
 CLICK_COLUMNS = ["event_type", "event_id", "user_id", "date_key", "location", "ad_source", "campaign_id"]
@@ -28,12 +29,13 @@ def stream_sales_transactions(
 ) -> StreamingQuery:
     """Append one sales row per streamed purchase to the table at ``table_path``."""
     sales = facts.fct_sales_transactions(stage_events(lake_stream, ["purchase"]))
-    writer = (
-        sales.writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        since = batch.agg(F.min("transaction_time")).first()[0]
+        target = store.read_table(batch.sparkSession, table_path, facts.SALES_TRANSACTIONS_SCHEMA)
+        append_missing_sales(batch, table_path, target, since)
+
+    writer = sales.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -62,9 +64,9 @@ def stream_ad_campaigns(
             .parquet(clicks_path)
         )
         stored = spark.read.schema(staged.schema).parquet(clicks_path)
-        days = stored.where(F.col("batch") == str(batch_id)).select(F.col("date_key").alias("_day")).distinct()
-        # At most one row per day touched by the batch; NULL dates form their own partition.
-        touched = stored.join(F.broadcast(days), on=stored["date_key"].eqNullSafe(days["_day"]), how="left_semi")
+        # The calendar bounds the days; as literals they prune the scan. NULL dates form their own partition.
+        days = [row[0] for row in stored.where(F.col("batch") == str(batch_id)).select("date_key").distinct().collect()]
+        touched = stored.where(F.col("date_key").isin([d for d in days if d]) | (F.col("date_key").isNull() & F.lit(None in days)))
         store.replace_partitions(facts.fct_ad_campaigns(touched), table_path, ["click_date"])
 
     writer = clicks.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)

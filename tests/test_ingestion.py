@@ -121,14 +121,14 @@ def test_ingest_stores_bodies_and_replay_changes_nothing(spark, workdir):
     lake, failed = f"{workdir}/lake", f"{workdir}/quarantine"
     bodies = [event(price="x", app_version="9.1"), event(event_id="p", event_type="purchase", timestamp="2026-01-19T12:00:00"), event(timestamp=...), "{bad"]
     messages = message_rows(spark, bodies)
-    first = run_ingest(spark, messages, lake, failed, now="2026-05-08T00:00:00")
+    first = run_ingest(spark, messages, lake, failed, now="2026-05-08T00:00:00", batch_id="run-1")
     assert first.rejected == 2
     stored = {(r.event_type, r.year, r.month, r.day, r.event_id): r.body for r in lake_io.read_bodies(spark, lake).collect()}
     assert set(stored) == {("page_view", "2026", "01", "19", "id-1"), ("purchase", "2026", "01", "19", "p")}
     assert json.loads(stored[("page_view", "2026", "01", "19", "id-1")])["app_version"] == "9.1"
     assert lake_io.read_lake(spark, lake).where(F.col("event_id") == "id-1").first().price is None
     before = sorted(tuple(r) for r in lake_io.read_lake(spark, lake).drop("stored_at").collect())
-    run_ingest(spark, messages, lake, failed, now="2026-05-08T00:00:00")
+    run_ingest(spark, messages, lake, failed, now="2026-05-08T00:00:00", batch_id="run-1")
     after = sorted(tuple(r) for r in lake_io.read_lake(spark, lake).drop("stored_at").collect())
     assert before == after
     records = quarantine.read_quarantine(spark, failed).collect()
