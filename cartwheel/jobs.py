@@ -179,6 +179,14 @@ def rpt_peak_traffic_hours(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, reports.rpt_peak_traffic_hours(staging.stg_page_views(_lake(spark, root))), "rpt_peak_traffic_hours")
 
 
+def session_funnel_by_visit(spark: SparkSession, root: str) -> DataFrame:
+    return facts.session_funnel_by_visit(_events(spark, root))
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.user_retention(facts.fct_user_sessions(_events(spark, root)))
+
+
 # Quality and monitoring
 
 

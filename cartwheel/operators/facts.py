@@ -31,8 +31,14 @@ def fct_user_sessions(events: DataFrame) -> DataFrame:
     events is reduced before the shuffle.
     """
     rows = events.where(_type().isin(*schemas.EVENT_TYPES))
+    grouped = rows.groupBy(F.col("date_key").alias("session_date"), "user_id").agg(*_activity())
+    return grouped.select("session_date", "user_id", *_activity_columns())
+
+
+def _activity() -> list[F.Column]:
+    """Aggregates of any group of events: first and last time, events per type and purchase revenue."""
     revenue = F.when(_type() == schemas.PURCHASE, F.col("price")).otherwise(F.lit(0.0))
-    grouped = rows.groupBy(F.col("date_key").alias("session_date"), "user_id").agg(
+    return [
         F.min("occurred_at").alias("session_start_at"),
         F.max("occurred_at").alias("session_end_at"),
         F.count_if(_type() == schemas.PAGE_VIEW).alias("total_page_views"),
@@ -41,10 +47,12 @@ def fct_user_sessions(events: DataFrame) -> DataFrame:
         F.count_if(_type() == schemas.AD_CLICK).alias("total_ad_clicks"),
         exact_sum(revenue).alias("total_session_revenue"),
         F.count(F.lit(1)).alias("_events"),
-    )
-    return grouped.select(
-        "session_date",
-        "user_id",
+    ]
+
+
+def _activity_columns() -> list[F.Column | str]:
+    """The columns that ``_activity`` gives, with duration and flags."""
+    return [
         "session_start_at",
         "session_end_at",
         F.timestamp_diff("SECOND", "session_start_at", "session_end_at").alias("session_duration_seconds"),
@@ -56,7 +64,25 @@ def fct_user_sessions(events: DataFrame) -> DataFrame:
         (F.col("total_purchases") > 0).alias("is_buyer"),
         (F.col("total_ad_clicks") > 0).alias("is_ad_traffic"),
         ((F.col("_events") == 1) & (F.col("total_purchases") == 0)).alias("is_bounce"),
+    ]
+
+
+def session_funnel_by_visit(events: DataFrame) -> DataFrame:
+    """How far each visit (``session_id``) got, with the measures of ``fct_user_sessions``.
+
+    ``user_days`` counts the rows of ``fct_user_sessions`` that the visit
+    touches. Events without a session form one visit.
+    """
+    rows = events.where(_type().isin(*schemas.EVENT_TYPES))
+    user_days = F.count_distinct(F.struct("date_key", "user_id")).alias("user_days")
+    journey = (
+        F.when(F.col("total_purchases") > 0, "purchase")
+        .when(F.col("total_cart_adds") > 0, "cart_abandon")
+        .when(F.col("total_page_views") > 0, "browse")
+        .otherwise("ad_click_only")
     )
+    visits = rows.groupBy("session_id").agg(user_days, *_activity())
+    return visits.select("session_id", journey.alias("journey"), "user_days", *_activity_columns())
 
 
 def fct_daily_product_performance(events: DataFrame) -> DataFrame:

@@ -105,3 +105,23 @@ def rpt_peak_traffic_hours(views: DataFrame) -> DataFrame:
     return ranked.orderBy("_weekday", "hour_of_day").select(
         "day_name", "hour_of_day", "total_events", "traffic_rank"
     )
+
+
+def user_retention(sessions: DataFrame) -> DataFrame:
+    """Shoppers by the week of their first activity, and the share active in each later week.
+
+    Weeks begin on Sunday. Rows without a user or date are left out.
+    """
+    day = F.col("session_date")
+    weeks = (
+        sessions.where(F.col("user_id").isNotNull() & day.isNotNull())
+        .select("user_id", F.date_sub(day, F.dayofweek(day) - 1).alias("week"))
+        .distinct()
+    )
+    first = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    later = F.floor(F.date_diff("week", "cohort_week") / 7).cast("long")
+    active = weeks.join(first, "user_id").groupBy("cohort_week", later.alias("weeks_later")).agg(F.count("*").alias("active_users"))
+    sizes = first.groupBy("cohort_week").agg(F.count("*").alias("cohort_users"))
+    return active.join(sizes, "cohort_week").select(
+        "cohort_week", "weeks_later", "cohort_users", "active_users", safe_divide(F.col("active_users"), F.col("cohort_users")).alias("retention")
+    )
