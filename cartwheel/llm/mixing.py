@@ -123,4 +123,5 @@ def mix(spark: SparkSession, docs: DataFrame, plan: MixPlan = MixPlan()) -> Data
     passes = plan_mix(spark, docs, plan).select("doc_id", "text_key", F.explode("moments").alias("moment"))
     passes = store(spark, passes, "mix-passes")
     same_row = docs["doc_id"].eqNullSafe(passes["doc_id"]) & (text_key(whole_text(docs["text"])) == passes["text_key"])
-    return docs.join(passes, same_row).orderBy(passes["moment"]).select(*[docs[c] for c in docs.columns])
+    # Passes grow with the corpus, so texts meet them by sorting at every size.
+    return docs.join(passes.hint("merge"), same_row).orderBy(passes["moment"]).select(*[docs[c] for c in docs.columns])
