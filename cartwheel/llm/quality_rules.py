@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.text import drop_marked, store, text_key, whole_text, words
+from cartwheel.llm.text import store, text_key, whole_text, words
 
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
@@ -50,9 +50,9 @@ def _repeated_words(windows: Column) -> Column:
     )
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, *carried: str) -> DataFrame:
     """Measured properties per row: ``doc_id, text_key, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, n_lines, n_stops``."""
+    n_repeat_words, n_lines, n_stops``, and the ``carried`` columns of ``docs``."""
     text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     hashes = F.transform(
@@ -64,10 +64,11 @@ def measure(docs: DataFrame) -> DataFrame:
     pairs = F.array_sort(F.transform("hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
     none = F.array().cast("array<struct<hash:bigint,place:int>>")
     return (
-        docs.select("doc_id", whole_text().alias("text"))
-        .select("doc_id", "text", words(text).alias("words"), lines.alias("lines"))
+        docs.select("doc_id", *carried, whole_text().alias("text"))
+        .select("doc_id", *carried, "text", words(text).alias("words"), lines.alias("lines"))
         .select(
             "doc_id",
+            *carried,
             text_key(text).alias("text_key"),
             F.size("words").cast("long").alias("n_words"),
             F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -180,6 +181,9 @@ def score_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the rules accept, all columns unchanged."""
-    rejected = score_documents(spark, docs).where(~F.col("kept")).select("doc_id", "text_key")
-    return drop_marked(docs, store(spark, rejected, "rejected-texts"))
+    """The rows of ``docs`` that the rules accept, all columns unchanged.
+
+    Rows are stored beside their measures, so the verdict needs no join and no text is shuffled.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").alias("record"))
+    return judge(store(spark, measure(rows, "record"), "measured-texts")).where("kept").select("record.*")
