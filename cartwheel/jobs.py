@@ -187,6 +187,14 @@ def user_retention(spark: SparkSession, root: str) -> DataFrame:
     return reports.user_retention(facts.fct_user_sessions(_events(spark, root)))
 
 
+def campaign_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return reports.campaign_attribution(_events(spark, root))
+
+
+def dim_users(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, facts.dim_users(_events(spark, root)), "dim_users")
+
+
 # Quality and monitoring
 
 

@@ -7,7 +7,7 @@ builds the matching slice of a fact for incremental refreshes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +16,6 @@ from cartwheel.functions.money import exact_sum, from_units, to_units
 from cartwheel.operators.staging import with_ad_defaults
 
 
-
 def _type() -> F.Column:
     return F.col("event_type")
 
@@ -241,3 +240,27 @@ SALES_TRANSACTIONS_SCHEMA = T.StructType(
         T.StructField("location", T.StringType()),
     ]
 )
+
+
+def dim_users(events: DataFrame) -> DataFrame:
+    """One row per user: first and last activity, visits, the ad that first brought the user, latest device and place.
+
+    Events without a readable time count only as visits.
+    """
+    rows = with_ad_defaults(events.where(F.col("user_id").isNotNull()))
+    timed = F.col("occurred_at").isNotNull()
+    first_click = F.min(F.when(timed & (F.col("event_type") == schemas.AD_CLICK), F.struct("occurred_at", "ad_source", "campaign_id")))
+
+    def latest(name: str) -> Column:
+        return F.max(F.when(timed & F.col(name).isNotNull(), F.struct("occurred_at", name)))[name].alias(f"last_{name}")
+
+    return rows.groupBy("user_id").agg(
+        F.min("occurred_at").alias("first_seen_at"),
+        F.max("occurred_at").alias("last_seen_at"),
+        F.count_distinct("session_id").alias("total_visits"),
+        F.count_distinct("date_key").alias("active_days"),
+        first_click["ad_source"].alias("first_ad_source"),
+        first_click["campaign_id"].alias("first_campaign_id"),
+        latest("device"),
+        latest("location"),
+    )

@@ -1,12 +1,14 @@
-"""The five reports, rebuilt in full from the fact tables on every run."""
+"""Reports, rebuilt in full from the fact tables or staged events on every run."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.money import exact_sum, safe_divide
+from cartwheel import schemas
+from cartwheel.functions.money import exact_sum, from_units, safe_divide, to_units
 from cartwheel.functions.timeparse import utc_date, utc_hour
+from cartwheel.operators.staging import with_ad_defaults
 
 # Spend thresholds of the customer segments, exclusive.
 VIP_REVENUE = 500
@@ -125,3 +127,38 @@ def user_retention(sessions: DataFrame) -> DataFrame:
     return active.join(sizes, "cohort_week").select(
         "cohort_week", "weeks_later", "cohort_users", "active_users", safe_divide(F.col("active_users"), F.col("cohort_users")).alias("retention")
     )
+
+
+def campaign_attribution(events: DataFrame) -> DataFrame:
+    """Sales per ad campaign, each purchase credited to the buyer's latest click up to its time.
+
+    Purchases without such a click form a row without source and campaign. The
+    search runs within a user's day, and each day starts from the last click of
+    the days before, so a very active user is spread over as many tasks as days.
+    """
+    is_click = F.col("event_type") == schemas.AD_CLICK
+    rows = with_ad_defaults(events.where(F.col("event_type").isin(schemas.AD_CLICK, schemas.PURCHASE))).select(
+        "user_id", "date_key", "occurred_at", "price", "ad_source", "campaign_id", is_click.alias("is_click")
+    )
+    rows = rows.withColumn("click", F.when(F.col("is_click"), F.struct("occurred_at", "ad_source", "campaign_id")))
+    placed = F.col("user_id").isNotNull() & F.col("occurred_at").isNotNull()
+
+    days_before = Window.partitionBy("user_id").orderBy("date_key").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.where(placed).groupBy("user_id", "date_key").agg(F.max("click").alias("last_click"))
+    days = days.select("user_id", "date_key", F.max("last_click").over(days_before).alias("earlier_click"))
+    up_to_now = Window.partitionBy("user_id", "date_key").orderBy("occurred_at")
+    searched = rows.where(placed).join(days, ["user_id", "date_key"])
+    searched = searched.withColumn("credit", F.coalesce(F.max("click").over(up_to_now), "earlier_click"))
+    others = rows.where(~placed).withColumn("credit", F.lit(None).cast(searched.schema["credit"].dataType))
+
+    columns = ["user_id", "price", "credit"]
+    purchases = searched.where(~F.col("is_click")).select(columns).union(others.where(~F.col("is_click")).select(columns))
+    sales = purchases.groupBy(F.col("credit.ad_source"), F.col("credit.campaign_id")).agg(
+        F.count("*").alias("purchases"), F.count_distinct("user_id").alias("buyers"), F.sum(to_units(F.col("price"))).alias("units")
+    )
+    clicks = rows.where(F.col("is_click")).groupBy("ad_source", "campaign_id").agg(F.count("*").alias("clicks"))
+    total = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("clicks", "purchases", "buyers", "units")}
+    both = clicks.unionByName(sales, allowMissingColumns=True).groupBy("ad_source", "campaign_id")
+    return both.agg(
+        *[total[name].alias(name) for name in ("clicks", "purchases", "buyers")], from_units(total["units"]).alias("revenue")
+    ).withColumn("revenue_per_click", safe_divide(F.col("revenue"), F.col("clicks")))

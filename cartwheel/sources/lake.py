@@ -119,6 +119,19 @@ def read_json_lake(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*schemas.LAKE_COLUMNS, F.col("_metadata.file_modification_time").alias("stored_at"))
 
 
+def adopt_json_lake(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Store a lake of newline-delimited JSON objects as a lake of this library at ``target``, and read it back.
+
+    Every line is kept whole as the object's body, unknown members included. The
+    folder names give the path columns, and ``source`` stays as it is.
+    """
+    line = T.StructType([T.StructField(name, T.StringType()) for name in ["body", *schemas.PARTITION_KEYS]])
+    stored_at = F.col("_metadata.file_modification_time").alias("stored_at")
+    objects = spark.read.schema(line).text(source).select("body", *schemas.PARTITION_KEYS, stored_at)
+    write_lake(objects.where(F.trim("body") != ""), target)
+    return read_lake(spark, target)
+
+
 def compact_lake(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite a lake into few large files per partition without changing any object.
 

@@ -27,3 +27,28 @@ def test_cohorts_by_sunday_weeks(spark):
     rows = {tuple(r) for r in reports.user_retention(sessions).collect()}
     first, second = dt.date(2026, 1, 11), dt.date(2026, 1, 18)
     assert rows == {(first, 0, 2, 2, 1.0), (first, 1, 2, 1, 0.5), (second, 0, 1, 1, 1.0)}
+
+
+def test_purchases_go_to_the_latest_click_before_them(spark):
+    def row(kind, user, time, source=None, campaign=None, price=None):
+        return {"event_type": kind, "user_id": user, "timestamp": time, "ad_source": source, "campaign_id": campaign, "price": price}
+
+    events = [
+        row("ad_click", "u", "2026-01-01T10:00:00", "google", "a"),
+        row("ad_click", "u", "2026-01-03T10:00:00", "google", "b"),
+        row("ad_click", "u", "2026-01-03T10:00:00", "tiktok", "a"),
+        row("ad_click", "v", "2026-01-09T10:00:00"),
+        row("purchase", "u", "2026-01-02T00:00:00", price=2.5),  # the click of an earlier day
+        row("purchase", "u", "2026-01-03T10:00:00", price=4.0),  # two clicks at the very time
+        row("purchase", "v", "2026-01-09T09:59:59", price=8.0),  # the click came later
+        row("purchase", None, "2026-01-09T12:00:00"),
+        row("purchase", "u", "unreadable", price=1.0),
+    ]
+    got = {(r.ad_source, r.campaign_id): tuple(r)[2:] for r in reports.campaign_attribution(stage_events(lake_rows(spark, events))).collect()}
+    assert got == {
+        ("google", "a"): (1, 1, 1, 2.5, 2.5),
+        ("google", "b"): (1, 0, 0, 0.0, 0.0),
+        ("tiktok", "a"): (1, 1, 1, 4.0, 4.0),
+        ("unknown", "organic"): (1, 0, 0, 0.0, 0.0),
+        (None, None): (0, 3, 2, 9.0, None),
+    }

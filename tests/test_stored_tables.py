@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +95,16 @@ def test_approximate_reach_of_large_campaigns(spark):
     for name in exact.asDict():
         if isinstance(exact[name], int):
             assert near[name] == pytest.approx(exact[name], rel=0.08)
+
+
+def test_a_lake_of_json_lines_is_taken_over_whole(spark, workdir):
+    folder = Path(workdir) / "old/event_type=refund/year=2026/month=01/day=09"
+    folder.mkdir(parents=True)
+    bodies = ['{"event_id": "a", "event_type": "refund", "price": "x", "note": "kept"}', '{"event_id": null, "user_id": " U "}']
+    (folder / "objects.json").write_text("\n".join(bodies) + "\n\n")
+    rows = lake_io.adopt_json_lake(spark, f"{workdir}/old", f"{workdir}/new").collect()
+    assert {(r.event_id, r.user_id, r.price, r.event_type, r.month, r.day) for r in rows} == {
+        ("a", None, None, "refund", "01", "09"),
+        (None, " U ", None, "refund", "01", "09"),
+    }
+    assert {r.body for r in lake_io.read_bodies(spark, f"{workdir}/new").collect()} == set(bodies)
