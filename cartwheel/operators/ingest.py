@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartwheel import schemas
 from cartwheel.functions.codec import decode_base64_utf8, parse_wrapped, wrapped_fields, wrapped_is_object
 from cartwheel.functions.timeparse import is_iso_timestamp, written_day, written_month, written_year
+from cartwheel.sources.lake import object_key
 
 VALID = "valid"
 DECODE_ERROR = "decode_error"
@@ -27,9 +28,6 @@ PARSE_ERROR_TEXT = "Payload is not a single JSON object"
 # Placeholder payload of a message that could not be decoded.
 UNKNOWN_PAYLOAD = "Unknown payload"
 
-# Key of an event without an id: such events share one lake object per type and day.
-MISSING_ID_KEY = "unknown"
-
 
 def assess_messages(messages: DataFrame) -> DataFrame:
     """Decode, parse and judge every message in one pass.
@@ -125,11 +123,6 @@ def add_partition_keys(messages: DataFrame) -> DataFrame:
     )
 
 
-def object_key(event_id: F.Column) -> F.Column:
-    """Lake object key of an event id; a missing id is keyed as ``unknown``."""
-    return F.coalesce(event_id, F.lit(MISSING_ID_KEY))
-
-
 def latest_per_object(valid: DataFrame) -> DataFrame:
     """One row per lake object key, the latest ``publish_time`` winning, ties to the greater body text.
 

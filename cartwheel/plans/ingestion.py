@@ -1,11 +1,11 @@
 """Batch ingestion of delivered messages into the lake and the quarantine.
 
 One job: messages are decoded, parsed and validated in a single narrow
-stage; valid events are reduced to the latest delivery per lake object; the
-lake partitions they touch are rebuilt from the stored objects plus the new
-ones and swapped in as whole partitions; rejected messages are appended to
-the quarantine under this batch's folder. A new event replaces the stored
-object with the same key, so replaying the same messages leaves the lake
+stage; valid events are reduced to the latest delivery per lake object and added
+to the lake's arrivals, where readers take them in the place of stored objects
+with the same key; rejected messages are appended to the quarantine under this
+batch's folder. No stored file is rewritten or removed, so a job that stops
+midway loses nothing. Replaying the same messages leaves the lake's content
 unchanged, and a retried batch writes its quarantine records once.
 """
 
@@ -31,33 +31,15 @@ class IngestResult:
     rejected: int | None
 
 
-def _lake_exists(spark: SparkSession, path: str) -> bool:
-    return read_table(spark, path, lake_io.FILE_SCHEMA) is not None
-
-
-def touched_partitions(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The stored objects in the partitions that ``winners`` touch.
-
-    The written days, which the calendar bounds, are listed as a filter on the
-    partition columns, so the scan reads only their folders; a join then leaves
-    the event types concerned.
-    """
-    day = F.struct(*[F.col(name) for name in schemas.DATE_KEYS])
-    days = [F.struct(*[F.lit(value) for value in row]) for row in winners.select(*schemas.DATE_KEYS).distinct().collect()]
-    keys = winners.select(*schemas.PARTITION_KEYS).distinct()
-    return stored.where(day.isin(*days) if days else F.lit(False)).join(keys, schemas.PARTITION_KEYS, "left_semi")
-
-
 def merge_into_lake(spark: SparkSession, winners: DataFrame, lake_path: str) -> None:
-    """Replace the lake partitions that ``winners`` touch by their merged content.
+    """Add ``winners`` to the lake, each in the place of a stored object with the same key.
 
     ``winners`` holds one new object per key (``body``, ``publish_time``, the
     event fields and the path keys). Of a new and a stored object with one key
     the one published later stays, the new one if their times are equal or the
-    stored time is unknown; so deliveries may be ingested in any order. The merge
-    is written straight into the lake with dynamic partition overwrite: the
-    stored files are only replaced when the job commits, after every task
-    has read them, so a retried task still reads the old partitions.
+    stored time is unknown; so deliveries may be ingested in any order. The
+    written days, which the calendar bounds, are listed as a filter, so only
+    their folders are searched for later versions.
     """
     new_objects = winners.select(
         "body",
@@ -66,16 +48,18 @@ def merge_into_lake(spark: SparkSession, winners: DataFrame, lake_path: str) ->
         "publish_time",
         *schemas.PARTITION_KEYS,
     )
-    if _lake_exists(spark, lake_path):
-        stored = touched_partitions(spark.read.schema(lake_io.FILE_SCHEMA).parquet(lake_path), winners)
-        both = new_objects.withColumn("_new", F.lit(1)).unionByName(stored.select(*new_objects.columns).withColumn("_new", F.lit(0)))
-        columns = [name for name in new_objects.columns if name not in schemas.PARTITION_KEYS]
-        latest = F.max(F.struct("publish_time", "_new", *[name for name in columns if name != "publish_time"])).alias("_latest")
-        merged = both.groupBy(*schemas.PARTITION_KEYS, checks.object_key(F.col("event_id")).alias("_key")).agg(latest)
-        merged = merged.select(*[F.col(f"_latest.{name}").alias(name) for name in columns], *schemas.PARTITION_KEYS)
-    else:
-        merged = new_objects
-    lake_io.write_lake(merged, lake_path, replace_partitions=True)
+    stored = read_table(spark, lake_path, lake_io.FILE_SCHEMA)
+    if stored is None:
+        lake_io.write_lake(new_objects, lake_path)
+        return
+    days = [F.struct(*[F.lit(value) for value in row]) for row in winners.select(*schemas.DATE_KEYS).distinct().collect()]
+    if not days:
+        return
+    held = stored.where(F.struct(*schemas.DATE_KEYS).isin(*days) & F.col("publish_time").isNotNull())
+    same_object = [new_objects[name] == held[name] for name in schemas.PARTITION_KEYS]
+    same_object.append(lake_io.object_key(new_objects["event_id"]) == lake_io.object_key(held["event_id"]))
+    newer = new_objects.join(held, [*same_object, held["publish_time"] > new_objects["publish_time"]], "left_anti")
+    lake_io.write_lake(newer, f"{lake_path}/{lake_io.ARRIVALS}")
 
 
 def ingest(
@@ -96,7 +80,7 @@ def ingest(
     """
     assessed = checks.assess_messages(messages)
     winners = checks.latest_per_object(checks.valid_events(assessed)).withColumnRenamed("payload", "body")
-    # Used twice (the touched partitions, then the merge); recomputed if a cached block is lost.
+    # Used twice (for its days, then for the write); recomputed if a cached block is lost.
     winners = winners.persist()
     try:
         merge_into_lake(spark, winners, lake_path)

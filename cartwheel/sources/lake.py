@@ -6,6 +6,11 @@ its write time ``stored_at``. Models read only the columns they need, with
 filters pushed to the scan, instead of parsing JSON on every read. Writes
 are rebalanced by partition, so files have a useful size instead of one
 object per event.
+
+Nothing stored is ever rewritten. Objects that arrive later are added in the
+same layout under ``_arrivals/objects``, and readers put the latest version of
+each object in the place of older ones. ``compact_lake`` folds the arrivals into
+the partitions of a new lake.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ from pyspark.sql import types as T
 
 from cartwheel import schemas
 from cartwheel.functions.codec import one_line
+from cartwheel.sources.store import read_table
 
 FILE_SCHEMA = T.StructType(
     [T.StructField("body", T.StringType())]
@@ -30,19 +36,51 @@ STORED_COLUMNS = ["body"] + schemas.EVENT_FIELDS + schemas.DATE_KEYS + ["stored_
 MAX_RECORDS_PER_FILE = 2_000_000
 
 
+ARRIVALS = "_arrivals/objects"
+
+# Key of an event without an id: such events share one lake object per type and day.
+MISSING_ID_KEY = "unknown"
+
+
+def object_key(event_id: Column) -> Column:
+    """Lake object key of an event id; a missing id is keyed as ``unknown``."""
+    return F.coalesce(event_id, F.lit(MISSING_ID_KEY))
+
+
+def read_objects(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version of every lake object with all stored columns.
+
+    Arrivals are reduced to one row per object first. Filters on the partition
+    columns reach the scans of both parts.
+    """
+    stored = spark.read.schema(FILE_SCHEMA).parquet(path)
+    arrivals = read_table(spark, f"{path}/{ARRIVALS}", FILE_SCHEMA)
+    if arrivals is None:
+        return stored
+    key = [*schemas.PARTITION_KEYS, "_key"]
+    columns = ["publish_time", "stored_at"]
+    columns += [name for name in FILE_SCHEMA.fieldNames() if name not in [*columns, *schemas.PARTITION_KEYS]]
+    latest = arrivals.groupBy(*schemas.PARTITION_KEYS, object_key(F.col("event_id")).alias("_key")).agg(
+        F.max(F.struct(*columns)).alias("_latest")
+    )
+    older = stored.withColumn("_key", object_key(F.col("event_id"))).join(latest.select(*key), key, "left_anti")
+    latest = latest.select(*[F.col(f"_latest.{name}").alias(name) for name in columns], *schemas.PARTITION_KEYS)
+    return older.select(*FILE_SCHEMA.fieldNames()).unionByName(latest)
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Lake objects with their body: ``body``, the event fields, path columns and ``stored_at``."""
-    return spark.read.schema(FILE_SCHEMA).parquet(path).select(*STORED_COLUMNS)
+    return read_objects(spark, path).select(*STORED_COLUMNS)
 
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """Lake rows: the thirteen event fields, ``year, month, day`` as text and ``stored_at``."""
-    return spark.read.schema(FILE_SCHEMA).parquet(path).select(*schemas.LAKE_COLUMNS, "stored_at")
+    return read_objects(spark, path).select(*schemas.LAKE_COLUMNS, "stored_at")
 
 
 def read_bodies(spark: SparkSession, path: str) -> DataFrame:
     """Stored bodies with their object key: ``event_type, year, month, day, event_id, body``."""
-    return spark.read.schema(FILE_SCHEMA).parquet(path).select(*schemas.OBJECT_KEY, "body")
+    return read_objects(spark, path).select(*schemas.OBJECT_KEY, "body")
 
 
 def raw_events(lake: DataFrame, event_type: str) -> DataFrame:
@@ -64,16 +102,13 @@ def body_fields(body: Column) -> list[Column]:
     return [parsed.getField(name).alias(name) for name in _BODY_FIELDS]
 
 
-def write_lake(objects: DataFrame, path: str, replace_partitions: bool = False) -> None:
-    """Store objects under their four partition keys.
+def write_lake(objects: DataFrame, path: str) -> None:
+    """Add objects under their four partition keys; stored ones are not changed.
 
     ``objects`` holds ``body, event_type, year, month, day`` and optionally
     ``stored_at`` (the write time is used when absent), one row per object
     key. The event fields are taken from ``objects`` when it has them and
-    read from the body otherwise. With
-    ``replace_partitions`` every partition present in ``objects`` is
-    replaced as a whole and all others are left as stored; otherwise the
-    rows are added.
+    read from the body otherwise.
     """
     stored_at = F.col("stored_at") if "stored_at" in objects.columns else F.current_timestamp()
     body = one_line(F.col("body"))
@@ -89,8 +124,7 @@ def write_lake(objects: DataFrame, path: str, replace_partitions: bool = False)
     )
     (
         rows.hint("rebalance", *schemas.PARTITION_KEYS)
-        .write.mode("overwrite" if replace_partitions else "append")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*schemas.PARTITION_KEYS)
         .parquet(path)
@@ -133,7 +167,7 @@ def adopt_json_lake(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def compact_lake(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Rewrite a lake into few large files per partition without changing any object.
+    """Rewrite a lake, arrivals included, into few large files per partition without changing any object.
 
     The compacted copy is written to ``target`` in one job while ``source``
     stays as it is, so a reader sees either the old files or the complete
@@ -141,7 +175,7 @@ def compact_lake(spark: SparkSession, source: str, target: str) -> DataFrame:
     new folder completes the compaction. Every column, ``stored_at``
     included, is carried over unchanged. Returns ``target`` read back.
     """
-    stored = spark.read.schema(FILE_SCHEMA).parquet(source)
+    stored = read_objects(spark, source)
     (
         stored.hint("rebalance", *schemas.PARTITION_KEYS)
         .write.mode("errorifexists")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -218,3 +219,18 @@ def test_base64_must_be_padded_and_clean(spark):
     )
     decoded = {r.message_id: r.decoded for r in ingest.decode_messages(rows).collect()}
     assert decoded == {1: True, 2: False, 3: False, 4: True}
+
+
+def test_ingestion_leaves_stored_files_alone(spark, workdir):
+    lake = f"{workdir}/lake"
+    run_ingest(spark, message_rows(spark, [event(user_id="old"), event(event_id=..., user_id="a")]), lake)
+    files = {p: p.stat().st_mtime_ns for p in Path(lake).rglob("*.parquet")}
+    later = message_rows(spark, [event(user_id="new"), event(event_id=..., user_id="b")], start=dt.datetime(2026, 5, 2))
+    for _ in range(2):  # the second time as after a stop between the write and its acknowledgement
+        run_ingest(spark, later, lake)
+    assert all(p.stat().st_mtime_ns == time for p, time in files.items())
+    users = [(None, "b"), ("id-1", "new")]
+    assert sorted(((r.event_id, r.user_id) for r in lake_io.read_lake(spark, lake).collect()), key=str) == sorted(users, key=str)
+    compacted = lake_io.compact_lake(spark, lake, f"{workdir}/compacted")
+    assert {(r.event_id, r.user_id) for r in compacted.collect()} == set(users)
+    assert spark.read.parquet(f"{workdir}/compacted").count() == 2
