@@ -1,19 +1,24 @@
 """Scores texts with a Katz backoff language model learned from the corpus itself.
 
-The model counts words and pairs of neighbouring words, a text's end being a word
-too. Pairs seen up to five times are discounted by Good-Turing's estimate, and the
-freed probability goes to the words not seen after the same word, in proportion to
-their own frequency. So the chance of a word is that of its pair if the pair is
-known, else the first word's backoff weight times the chance of the word alone. The
-65,534 most frequent words count one by one; all others share one place in pairs
-and divide its probability by their own counts. For every first word the chances
-of all words add up to one.
-
-Counts cover the whole corpus and lie in a table partitioned by the length of the
-n-gram. Tables that have a bound of their own travel to every task: the frequent
-words, and the pairs that make up a millionth of the corpus or more, of which there
-can be a million at most. All other counts are looked up by a shuffle that carries
-packed arrays of keys, never one row per token.
+The model counts runs of one to ``order`` neighbouring words (n-grams), with a text's
+start and end as words too. N-grams seen up to five times are discounted by
+Good-Turing's estimate, and the freed probability goes to the words not seen after
+the same context, in proportion to their chance after the context's last words. So
+the chance of a word is that of the longest n-gram if it is known, else the backoff
+weight of the context times the word's chance after the context without its first
+word, down to the word alone. After every context the chances of all words add up
+to one.
+
+Every n-gram counts for itself, whatever the size of the vocabulary. It is known by
+a 64-bit hash of all its words. Counts cover the whole corpus and lie in a table
+partitioned by the length of the n-gram; backoff weights come from aggregations over
+that table.
+
+The logarithm of a text's chance is a sum over its n-grams: each adds what its own
+chance gains over backing off, and the backoff weight that it has as a context. Only
+n-grams that make up a millionth of the corpus or more travel to every task, of which
+there can be a million of each length at most. All others are looked up by a shuffle
+that carries packed arrays of keys, never one row per token.
 
 Texts are lower-cased (A to Z only) and split at ASCII white space. Null and empty
 texts consist of their end alone. Repeated rows are scored one by one. Documents
@@ -26,292 +31,269 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.text import store, whole_text
+from cartwheel.session import scratch_dir
 
-FREQUENT_WORDS = 65_534
-RARE, START = FREQUENT_WORDS, FREQUENT_WORDS + 1  # places of rare words and of a text's start in pairs
-PLACES = FREQUENT_WORDS + 2
 DISCOUNTED = 5
-SHARED_PAIR = 1e-6
-END = np.frombuffer(xxhash.xxh64_digest(b"\n"), np.int64)
+SHARED = 1e-6
+START = xxhash.xxh64_digest(b"\n\n")
+END = xxhash.xxh64_digest(b"\n")
 TOKENS_AT_ONCE = 1_000_000
-TOKENS_PER_BUCKET = 3_000_000
+TOKENS_PER_BUCKET = 1_500_000
 LEAST_BUCKETS = 65  # lookups of small corpora use many tasks too
+WORD, KNOWN, CONTEXT = 0, 1, 2  # what a gain is for: a word alone, a longer n-gram, or an n-gram as the context of the next word
+PRIMES = [np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)]
 
 
 def text_tokens(text: str) -> np.ndarray:
-    """64-bit hashes of a text's words, and its end."""
+    """64-bit hashes of a text's start, its words, and its end."""
     words = text.encode("utf-8").lower().split()
-    return np.append(np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), np.int64), END)
+    return np.frombuffer(b"".join([START, *map(xxhash.xxh64_digest, words), END]), np.int64)
 
 
-def _join_texts(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of several texts in one array, and the number of each text's tokens."""
-    tokens = [text_tokens(text) for text in texts]
-    return np.concatenate(tokens or [np.empty(0, np.int64)]), np.array([len(t) for t in tokens], np.int64)
-
-
-def _places(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The place of each token among the frequent words (sorted hashes), or RARE."""
-    if not len(frequent):
-        return np.full(len(tokens), RARE)
-    at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-    return np.where(frequent[at] == tokens, at, RARE)
-
+def _hash_long(values: np.ndarray, seed: np.ndarray | np.uint64) -> np.ndarray:
+    p1, p2, p3, p4, p5 = PRIMES
+    mixed = values * p2
+    found = (seed + (p5 + np.uint64(8))) ^ ((mixed << np.uint64(31) | mixed >> np.uint64(33)) * p1)
+    found = (found << np.uint64(27) | found >> np.uint64(37)) * p1 + p4
+    found = (found ^ found >> np.uint64(33)) * p2
+    found = (found ^ found >> np.uint64(29)) * p3
+    return found ^ found >> np.uint64(32)
 
-def _pairs(places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    before = np.append(START, places[:-1])[: len(places)]
-    before[(np.cumsum(lengths) - lengths).astype(np.int64)] = START
-    return before * PLACES + places
 
+def ngram_key(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The key of n-grams from those of their first and their last n - 1 words; equals Spark's ``xxhash64(context, suffix)``."""
+    return _hash_long(suffix.view(np.uint64), _hash_long(context.view(np.uint64), np.uint64(42))).view(np.int64)
 
-def _count_task(frequent) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts words, or pairs if the frequent words are given."""
 
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, times = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch([pa.array(keys, pa.int64()), pa.array(times, pa.int64())], ["key", "times"])
+def _ngrams(texts: Iterable[str], order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from 1 to ``order``: the n-grams' texts, contexts, suffixes and keys. Words have the context 0."""
+    tokens = [text_tokens(text) for text in texts]
+    lengths = [len(own) for own in tokens]
+    owner = np.repeat(np.arange(len(tokens)), lengths)
+    key = np.concatenate(tokens or [np.empty(0, np.int64)])
+    yield owner, np.zeros_like(key), key, key
+    for _ in range(1, order):
+        follows = owner[1:] == owner[:-1]
+        context, suffix, owner = key[:-1][follows], key[1:][follows], owner[1:][follows]
+        key = ngram_key(context, suffix)
+        yield owner, context, suffix, key
+
+
+def _count_task(order: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def counted(held: list[list[tuple]]) -> Iterator[pa.RecordBatch]:
+        for n, parts in enumerate(zip(*held, strict=True), 1):
+            context, suffix, key = (np.concatenate([part[i] for part in parts]) for i in (1, 2, 3))
+            _, first, times = np.unique(key, return_index=True, return_counts=True)
+            columns = [pa.array(np.full(len(first), n, np.int32)), pa.array(context[first]), pa.array(suffix[first]), pa.array(times)]
+            yield pa.record_batch(columns, ["n", "context", "suffix", "times"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+        held: list[list[tuple]] = []
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
-                tokens, lengths = _join_texts(batch.column(0).slice(start, 1000).to_pylist())
-                held.append(tokens if frequent is None else _pairs(_places(tokens, frequent.value), lengths))
-                if sum(map(len, held)) >= TOKENS_AT_ONCE:
-                    yield counted(held)
+                held.append(list(_ngrams(batch.column(0).slice(start, 1000).to_pylist(), order)))
+                if sum(len(part[0][0]) for part in held) >= TOKENS_AT_ONCE:
+                    yield from counted(held)
                     held = []
         if held:
-            yield counted(held)
+            yield from counted(held)
 
     return run
 
 
-def count_ngrams(texts: DataFrame, frequent=None) -> DataFrame:
-    """``key, times`` of all words, or pairs, in the column ``text``."""
-    parts = texts.select(whole_text().alias("text")).mapInArrow(_count_task(frequent), "key bigint, times bigint")
-    return parts.groupBy("key").agg(F.sum("times").alias("times"))
+def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
+    """``n, context, suffix, times`` of all n-grams of up to ``order`` words in the column ``text``."""
+    parts = texts.select(whole_text().alias("text")).mapInArrow(_count_task(order), "n int, context bigint, suffix bigint, times bigint")
+    return parts.groupBy("n", "context", "suffix").agg(F.sum("times").alias("times"))
 
 
-def _history_task(chances) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per first word: its count, how many pairs were seen once, twice and so on, and the chance of all seen words alone."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((PLACES, DISCOUNTED + 3))
-        for batch in batches:
-            keys, times = (column.to_numpy() for column in batch.columns)
-            first, second = keys // PLACES, keys % PLACES
-            total[:, 0] += np.bincount(first, times, PLACES)
-            for seen in range(1, DISCOUNTED + 2):
-                total[:, seen] += np.bincount(first[times == seen], minlength=PLACES)
-            total[:, -1] += np.bincount(first, chances.value[second], PLACES)
-        used = np.flatnonzero(total[:, 0])
-        yield pa.record_batch([pa.array(used), pa.array(total[used].tolist(), pa.list_(pa.float64()))], ["place", "sums"])
-
-    return run
-
-
-def discounts(seen: np.ndarray) -> np.ndarray:
-    """Good-Turing discounts for pairs seen 0 to 5 times, from how many pairs were seen 1 to 6 times.
+def discounts(seen: list[int]) -> list[float]:
+    """Good-Turing discounts for n-grams seen 1 to 5 times, from how many n-grams were seen 1 to 6 times.
 
     Where the estimate does not lie between 0 and 1, as in small corpora, half an occurrence is taken off.
     """
-    found = np.ones(DISCOUNTED + 1)
+    found = []
     tail = (DISCOUNTED + 1) * seen[DISCOUNTED] / seen[0] if seen[0] else 1.0
     for r in range(1, DISCOUNTED + 1):
         better = (r + 1) * seen[r] / (r * seen[r - 1]) if seen[r - 1] else 0.0
         discount = (better - tail) / (1 - tail) if tail < 1 else 0.0
-        found[r] = discount if 0 < discount < 1 else 1 - 0.5 / r
+        found.append(discount if 0 < discount < 1 else 1 - 0.5 / r)
     return found
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The tables that every task holds; logarithms are to base ten."""
+    """What every n-gram adds to the log10 chance of a text, over a text of new words alone."""
 
-    frequent: np.ndarray  # sorted hashes of the frequent words
-    word_times: np.ndarray  # their counts
+    order: int
     tokens: int
-    words: int
-    rare_tokens: int
-    rare_words: int
-    alone: np.ndarray  # log chance of each place without a word before it
-    backoff: np.ndarray  # log backoff weight of each first word
-    total: np.ndarray  # what the discounted counts after each first word are divided by
-    discount: np.ndarray
-    shared_pairs: np.ndarray  # sorted keys of the pairs that every task holds
-    shared_times: np.ndarray
-
-    def base(self, times: np.ndarray) -> np.ndarray:
-        return np.log10((times + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
-
-    def among_rare(self, times: np.ndarray) -> np.ndarray:
-        return np.log10((times + 0.5) / (self.rare_tokens + 0.5 * (self.rare_words + 1)))
-
-    def by_backoff(self, pairs: np.ndarray) -> np.ndarray:
-        return self.backoff[pairs // PLACES] + self.alone[pairs % PLACES]
-
-    def gain(self, pairs: np.ndarray, times: np.ndarray) -> np.ndarray:
-        """What a known pair's own chance adds to the chance by backoff."""
-        kept = times * self.discount[np.where(times <= DISCOUNTED, times, 0)]
-        return np.log10(kept / self.total[pairs // PLACES]) - self.by_backoff(pairs)
-
-
-def learn(spark: SparkSession, texts: DataFrame) -> tuple[KatzModel, DataFrame]:
-    """The model of the column ``text``, and its stored counts: ``key, times, n`` with n = 1 for words, 2 for pairs."""
-    words = store(spark, count_ngrams(texts), "word-counts")
-    tokens, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("times"), "key").limit(FREQUENT_WORDS).toArrow()
-    order = np.argsort(top["key"].to_numpy())
-    frequent, word_times = top["key"].to_numpy()[order], top["times"].to_numpy()[order]
-    rare_tokens = tokens - int(word_times.sum())
-    alone = np.zeros(PLACES)
-    alone[: len(frequent)] = word_times / (tokens + 1)
-    alone[RARE] = (rare_tokens + 1) / (tokens + 1)
-
-    share = spark.sparkContext.broadcast
-    pairs = store(spark, count_ngrams(texts, share(frequent)), "pair-counts")
-    sums = pairs.mapInArrow(_history_task(share(alone)), "place bigint, sums array<double>")
-    sums = sums.groupBy("place").agg(*[F.sum(F.get("sums", F.lit(i))) for i in range(DISCOUNTED + 3)]).toArrow()
-    history = np.zeros((PLACES, DISCOUNTED + 3))
-    if sums.num_rows:
-        history[sums["place"].to_numpy()] = np.column_stack([c.to_numpy() for c in sums.columns[1:]])
-    discount = discounts(history[:, 1 : DISCOUNTED + 2].sum(axis=0))
-    freed = history[:, 1 : DISCOUNTED + 1] @ ((1 - discount[1:]) * np.arange(1, DISCOUNTED + 1))
-    kept, unseen = history[:, 0] - freed, 1 - history[:, -1]
+    new_word: float  # log10 chance of a word that was never seen
+    gains: DataFrame  # key, part, times, gain; an n-gram can have a row as such and one as a context
+
+
+def learn(spark: SparkSession, texts: DataFrame, order: int) -> KatzModel:
+    """The model of the column ``text``."""
+    path = scratch_dir(spark, "ngram-counts")
+    count_ngrams(texts, order).write.partitionBy("n").parquet(path)
+    counts = spark.read.schema("context bigint, suffix bigint, times bigint, n int").parquet(path)
+    start = int(np.frombuffer(START, np.int64)[0])
+    counts = counts.where((F.col("n") > 1) | (F.col("suffix") != start))  # a start follows nothing
+    seen = [F.count_if(F.col("times") == r) for r in range(1, DISCOUNTED + 2)]
+    totals = {r[0]: r[1:] for r in counts.groupBy("n").agg(F.sum("times"), F.count("*"), *seen).collect()}
+    tokens, words = totals[1][:2] if totals else (0, 0)
+    mass = tokens + 0.5 * (words + 1)
+
+    alone = counts.where("n = 1").select(F.col("suffix").alias("key"), "times", ((F.col("times") + 0.5) / mass).alias("chance"))
+    gains = [alone.select("key", F.lit(WORD).alias("part"), "times", F.log10(2 * F.col("times") + 1).alias("gain"))]
+    shorter = alone.select("key", "chance")
+    for n in range(2, order + 1):
+        kept = F.col("times").cast("double")
+        for times, discount in enumerate(discounts(totals[n][2:]) if n in totals else [], 1):
+            kept = F.when(F.col("times") == times, times * discount).otherwise(kept)
+        rows = counts.where(F.col("n") == n).join(shorter.withColumnsRenamed({"key": "suffix", "chance": "shorter"}), "suffix")
+        rows = rows.select("context", "suffix", "times", "shorter", kept.alias("kept"))
+        contexts = store(spark, _weigh_contexts(rows), "ngram-contexts")
+        chance = F.col("kept") / F.col("total")
+        known = rows.join(contexts.select("context", "total", "backoff"), "context").select(
+            F.xxhash64("context", "suffix").alias("key"),
+            "times",
+            chance.alias("chance"),
+            F.log10(chance / F.col("backoff") / F.col("shorter")).alias("gain"),
+        )
+        known = store(spark, known if n < order else known.drop("chance"), "ngram-chances")
+        gains.append(known.select("key", F.lit(KNOWN).alias("part"), "times", "gain"))
+        gains.append(contexts.select(F.col("context").alias("key"), F.lit(CONTEXT).alias("part"), "times", F.log10("backoff").alias("gain")))
+        shorter = known.select("key", "chance") if n < order else None
+    return KatzModel(order, tokens, math.log10(0.5 / mass), reduce(DataFrame.union, gains))
+
+
+def _weigh_contexts(rows: DataFrame) -> DataFrame:
+    """Per context: its count, what the discounted counts after it are divided by, and its backoff weight."""
+    sums = rows.groupBy("context").agg(F.sum("times").alias("times"), F.sum("kept").alias("kept"), (1 - F.sum("shorter")).alias("unseen"))
     # Where nothing was freed, one more occurrence makes room; where every word was seen, there is nothing to leave room for.
-    total = np.where(unseen > 1e-9, history[:, 0] + (freed <= 0), np.maximum(kept, 1e-300))
-    left = np.where(history[:, 0] > 0, 1 - kept / np.maximum(total, 1e-300), 1.0)
-    backoff = np.where(unseen > 1e-9, left / np.maximum(unseen, 1e-9), 1.0)
-    with np.errstate(divide="ignore"):
-        logs = np.log10(np.maximum(alone, 1e-300)), np.log10(np.maximum(backoff, 1e-300))
-    shared = pairs.where(F.col("times") >= max(1.0, SHARED_PAIR * tokens)).orderBy("key").toArrow()
-    model = KatzModel(
-        frequent, word_times, tokens, distinct, rare_tokens, distinct - len(frequent), *logs, total, discount,
-        shared["key"].to_numpy(), shared["times"].to_numpy(),
-    )
-    return model, words.withColumn("n", F.lit(1)).union(pairs.withColumn("n", F.lit(2)))
-
-
-def _find(keys: np.ndarray, table: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """The count of each key in a sorted table, 0 if it has none."""
+    room = F.col("unseen") > 1e-12
+    freed = F.col("times") - F.col("kept")
+    total = F.when(room, F.col("times") + F.when(freed > 0, 0).otherwise(1)).otherwise(F.col("kept"))
+    sums = sums.withColumn("total", total)
+    backoff = F.when(room, (1 - F.col("kept") / F.col("total")) / F.col("unseen")).otherwise(1.0)
+    return sums.select("context", "times", "total", backoff.alias("backoff"))
+
+
+def _sum_gains(keys: np.ndarray, parts: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted keys, what each adds as a word alone, and all that it adds."""
+    found, at = np.unique(keys, return_inverse=True)
+    return found, np.bincount(at, gains * (parts == WORD), len(found)), np.bincount(at, gains, len(found))
+
+
+def _find(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each key in a sorted table, and whether it is there."""
     if not len(table):
-        return np.zeros(len(keys), np.int64)
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
     at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, times[at], 0)
-
-
-REQUEST = "bucket bigint, n int, rows array<bigint>, keys binary, owners binary, sums array<array<double>>"
-KEY_TYPES = {1: np.int64, 2: np.uint32}
-
-
-def _request_task(shared, buckets: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """What the tables at hand say about each text, and packed keys of the rest for each bucket of the stored counts."""
-
-    def requests(model: KatzModel, rows: np.ndarray, texts: list[str]) -> Iterator[tuple]:
-        tokens, lengths = _join_texts(texts)
-        owners = np.repeat(np.arange(len(rows)), lengths)
-        places = _places(tokens, model.frequent)
-        pairs, rare = _pairs(places, lengths), places == RARE
-        times = _find(pairs, model.shared_pairs, model.shared_times)
-        score = model.by_backoff(pairs)
-        score[times > 0] += model.gain(pairs[times > 0], times[times > 0])
-        base = model.base(model.word_times[places[~rare]])
-        sums = [np.bincount(owners[~rare], minlength=len(rows)), np.bincount(owners[~rare], base, len(rows)), np.bincount(owners, score, len(rows))]
-        yield int(rows[0]) % buckets, 0, rows, b"", b"", np.column_stack([lengths, *sums]).tolist()
-        for n, keys, of in ((1, tokens[rare], owners[rare]), (2, pairs[times == 0], owners[times == 0])):
-            bucket = np.mod(keys, buckets)
-            order = np.argsort(bucket, kind="stable")
-            keys, of = keys[order].astype(KEY_TYPES[n]), of[order]
-            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            for b in np.flatnonzero(np.diff(ends)):
-                part = slice(ends[b], ends[b + 1])
-                used, own = np.unique(of[part], return_inverse=True)
-                yield int(b), n, rows[used], keys[part].tobytes(), own.astype(np.uint16).tobytes(), None
+    return at, table[at] == keys
+
+
+def _sum_by_text(keys: np.ndarray, owners: np.ndarray, texts: int, table: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Per text the number of known words, the gain of its words alone and the gain of all its n-grams; and which keys were found."""
+    at, found = _find(keys, table[0])
+    at, own = at[found], owners[found]
+    sums = [np.bincount(own, values[at], texts) for values in (table[1] > 0, table[1], table[2])]
+    return np.column_stack(sums), found
+
+
+REQUEST = "bucket bigint, rows array<bigint>, keys binary, owners binary, sums array<double>"
+
+
+def _request_task(shared, order: int, buckets: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What the shared n-grams say about each text, and packed keys of the rest for each bucket of the stored gains."""
+
+    def requests(rows: np.ndarray, texts: list[str]) -> Iterator[tuple]:
+        grams = list(_ngrams(texts, order))
+        owners, keys = np.concatenate([g[0] for g in grams]), np.concatenate([g[3] for g in grams])
+        sums, found = _sum_by_text(keys, owners, len(rows), shared.value)
+        lengths = np.bincount(grams[0][0], minlength=len(rows)) - 1
+        yield int(rows[0]) % buckets, rows, b"", b"", np.column_stack([lengths, sums]).ravel()
+        keys, owners = keys[~found], owners[~found]
+        bucket = np.mod(keys, buckets).astype(np.uint32)
+        order_by = np.argsort(bucket, kind="stable")
+        keys, owners = keys[order_by], owners[order_by]
+        ends = np.searchsorted(bucket[order_by], np.arange(buckets + 1))
+        for b in np.flatnonzero(np.diff(ends)):
+            part = slice(ends[b], ends[b + 1])
+            used, own = np.unique(owners[part], return_inverse=True)
+            yield int(b), rows[used], keys[part].tobytes(), own.astype(np.uint16).tobytes(), None
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = KatzModel(**shared.value)
-        types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.list_(pa.float64()))]
-        names = ["bucket", "n", "rows", "keys", "owners", "sums"]
+        types = [pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.float64())]
+        names = ["bucket", "rows", "keys", "owners", "sums"]
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                found = requests(model, part.column(0).to_numpy(), part.column(1).to_pylist())
+                found = requests(part.column(0).to_numpy(), part.column(1).to_pylist())
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names)
 
     return run
 
 
-def _answer_task(shared) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Looks the requested keys up in one bucket of the counts and adds up what they say about each text."""
-
-    def run(counts: pa.Table, requests: pa.Table) -> pa.Table:
-        model = KatzModel(**shared.value)
-        tables = {}
-        for n in (1, 2):
-            own = counts.filter(pc.equal(counts["n"], n))
-            order = np.argsort(own["key"].to_numpy())
-            tables[n] = own["key"].to_numpy()[order], own["times"].to_numpy()[order]
-        rows, sums = [np.empty(0, np.int64)], [np.empty((0, 4))]
-        for request in requests.select(["n", "rows", "keys", "owners", "sums"]).to_batches(max_chunksize=1):
-            n = request["n"][0].as_py()
-            own_rows = request["rows"][0].values.to_numpy()
-            if n == 0:
-                own_sums = np.array(request["sums"][0].as_py())
-            else:
-                keys = np.frombuffer(request["keys"][0].as_py(), KEY_TYPES[n]).astype(np.int64)
-                owners = np.frombuffer(request["owners"][0].as_py(), np.uint16)
-                times = _find(keys, *tables[n])
-                own_sums = np.zeros((len(own_rows), 4))
-                if n == 1:
-                    for column, values in ((1, times > 0), (2, model.base(times)), (3, model.among_rare(times))):
-                        own_sums[:, column] = np.bincount(owners, values, len(own_rows))
-                else:
-                    known = times > 0
-                    own_sums[:, 3] = np.bincount(owners[known], model.gain(keys[known], times[known]), len(own_rows))
-            rows.append(own_rows)
-            sums.append(own_sums)
-        used, place = np.unique(np.concatenate(rows), return_inverse=True)
-        all_sums = np.concatenate(sums)
-        columns = [np.bincount(place, all_sums[:, i], len(used)).astype(float) for i in range(4)]
-        told = np.any(columns, axis=0)
-        return pa.table([used[told], *(c[told] for c in columns)], names=["row", "n_tokens", "n_known", "base_score", "score"])
+SUMS = ["n_tokens", "n_known", "base_gain", "gain"]
 
-    return run
+
+def _answer_task(gains: pa.Table, requests: pa.Table) -> pa.Table:
+    """Looks the requested keys up in one bucket of the gains and adds up what they say about each text."""
+    table = _sum_gains(*(gains[name].to_numpy() for name in ("key", "part", "gain")))
+    rows, sums = [np.empty(0, np.int64)], [np.empty((0, 4))]
+    for request in requests.select(["rows", "keys", "owners", "sums"]).to_batches(max_chunksize=1):
+        own_rows = request["rows"][0].values.to_numpy()
+        if request["sums"][0].is_valid:
+            own_sums = request["sums"][0].values.to_numpy().reshape(-1, 4)
+        else:
+            keys, owners = np.frombuffer(request["keys"][0].as_py(), np.int64), np.frombuffer(request["owners"][0].as_py(), np.uint16)
+            own_sums = np.column_stack([np.zeros(len(own_rows)), _sum_by_text(keys, owners, len(own_rows), table)[0]])
+        rows.append(own_rows)
+        sums.append(own_sums)
+    used, place = np.unique(np.concatenate(rows), return_inverse=True)
+    all_sums = np.concatenate(sums)
+    columns = [np.bincount(place, all_sums[:, i], len(used)).astype(float) for i in range(4)]
+    told = np.any(columns, axis=0)
+    return pa.table([used[told], *(c[told] for c in columns)], names=["row", *SUMS])
 
 
-def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataFrame:
+def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, order: int = 2) -> DataFrame:
     """Learn from the rows of ``docs`` (``doc_id, text``) that are not held out, and score all rows.
 
-    Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``: the
-    base is the log10 chance of the text's words regardless of their order.
+    The chance of a word depends on the ``order - 1`` words before it. Returns ``doc_id,
+    held_out, n_tokens, n_known, train_tokens, base_score, score``: the base is the log10
+    chance of the text's words regardless of their order.
     """
     held_out = F.coalesce(held_out, F.lit(False))
-    model, counts = learn(spark, docs.where(~held_out))
+    model = learn(spark, docs.where(~held_out), order)
+    top = model.gains.where(F.col("times") >= max(1.0, SHARED * model.tokens)).select("key", "part", "gain").toArrow()
+    shared = spark.sparkContext.broadcast(_sum_gains(*(column.to_numpy() for column in top.columns)))
     buckets = max(LEAST_BUCKETS, 1 + 2 * math.ceil(model.tokens / TOKENS_PER_BUCKET / 2))
-    shared = spark.sparkContext.broadcast(vars(model))
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), whole_text().alias("text"))
-    requests = numbered.select("row", "text").mapInArrow(_request_task(shared, buckets), REQUEST)
-    counts = counts.withColumn("bucket", F.pmod("key", F.lit(buckets)))
-    answers = counts.groupBy("bucket").cogroup(requests.groupBy("bucket")).applyInArrow(
-        _answer_task(shared), "row bigint, n_tokens double, n_known double, base_score double, score double"
+    requests = numbered.select("row", "text").mapInArrow(_request_task(shared, order, buckets), REQUEST)
+    rest = model.gains.where(F.col("times") < max(1.0, SHARED * model.tokens))
+    rest = rest.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "part", "gain")
+    answers = rest.groupBy("bucket").cogroup(requests.groupBy("bucket")).applyInArrow(
+        _answer_task, "row bigint, " + ", ".join(f"{name} double" for name in SUMS)
     )
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    sums = answers.groupBy("row").agg(*[F.sum(name).alias(name) for name in names])
+    sums = answers.groupBy("row").agg(*[F.sum(name).alias(name) for name in SUMS])
+    new_words = F.col("n_tokens") * model.new_word
     return numbered.select("row", "doc_id", "held_out").join(sums, "row").select(
         "doc_id",
         "held_out",
         F.col("n_tokens").cast("long"),
         F.col("n_known").cast("long"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
+        (new_words + F.col("base_gain")).alias("base_score"),
+        (new_words + F.col("gain")).alias("score"),
     )

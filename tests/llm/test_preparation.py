@@ -96,17 +96,34 @@ def test_grades_on_held_out_texts(spark):
         quality_classifier.fit_ratings(docs, ratings.where("grade = 2"))
 
 
-def test_chances_after_every_word_add_up(spark):
-    texts = spark.createDataFrame([(t,) for t in made_up_texts(50, 6)], "text string")
-    model, counts = katz.learn(spark, texts)
-    pairs = {r.key: r.times for r in counts.where("n = 2").collect()}
-    places = [*range(len(model.frequent)), katz.RARE]
-    for first in {key // katz.PLACES for key in pairs}:
-        keys = np.array([first * katz.PLACES + place for place in places])
-        times = np.array([pairs.get(int(key), 0) for key in keys])
-        chance = model.by_backoff(keys)
-        chance[times > 0] += model.gain(keys[times > 0], times[times > 0])
-        assert np.sum(10.0**chance) == pytest.approx(1)
+@pytest.mark.parametrize("order", [2, 3])
+def test_chances_after_every_context_add_up(spark, order):
+    texts = [t.split() for t in made_up_texts(50, 6)]
+    model = katz.learn(spark, spark.createDataFrame([(" ".join(t),) for t in texts], "text string"), order)
+    gains = {(r.key, r.part): r.gain for r in model.gains.collect()}
+    words = np.unique(np.concatenate([katz.text_tokens(" ".join(t))[1:] for t in texts]))
+
+    def key(run: list[int]) -> int:
+        return run[0] if len(run) == 1 else int(katz.ngram_key(np.array([key(run[:-1])]), np.array([key(run[1:])]))[0])
+
+    def chance(run: list[int]) -> float:
+        if len(run) == 1:
+            return model.new_word + gains.get((run[0], katz.WORD), 0)
+        return chance(run[1:]) + gains.get((key(run[:-1]), katz.CONTEXT), 0) + gains.get((key(run), katz.KNOWN), 0)
+
+    for text in texts[:8]:
+        context = katz.text_tokens(" ".join(text))[: order - 1].tolist()
+        every = [10 ** chance([*context, word]) for word in [*words.tolist(), 0]]  # 0 stands for all new words
+        assert sum(every) == pytest.approx(1)
+
+
+def test_rare_words_have_contexts_of_their_own(spark):
+    common = " ".join(f"w{i}" for i in range(66_000))
+    rare = [f"r{i}" for i in range(40)]
+    docs = [(0, common), (1, common), (2, " ".join(rare)), (3, " ".join(rare)), (4, " ".join(reversed(rare)))]
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in katz.score_documents(spark, docs, docs["doc_id"] > 2).collect()}
+    assert score[3] > score[4] + 40
 
 
 def test_scores_prefer_known_word_order(spark, odd_docs, no_docs):
