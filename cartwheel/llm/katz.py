@@ -267,7 +267,7 @@ def _answer_task(gains: pa.Table, requests: pa.Table) -> pa.Table:
     return pa.table([used[told], *(c[told] for c in columns)], names=["row", *SUMS])
 
 
-def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, order: int = 2) -> DataFrame:
+def score_documents(spark: SparkSession, docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     """Learn from the rows of ``docs`` (``doc_id, text``) that are not held out, and score all rows.
 
     The chance of a word depends on the ``order - 1`` words before it. Returns ``doc_id,

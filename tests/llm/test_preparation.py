@@ -126,6 +126,15 @@ def test_rare_words_have_contexts_of_their_own(spark):
     assert score[3] > score[4] + 40
 
 
+def test_longer_contexts_tell_word_orders_apart(spark):
+    # Both held-out texts consist of known pairs; only the first has known triples.
+    docs = [(i, t) for i, t in enumerate(["a b c", "x b y"] * 5 + ["a b c", "a b y"])]
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string")
+    pairs, triples = ({r.doc_id: r.score for r in katz.score_documents(spark, docs, docs["doc_id"] > 9, n).collect()} for n in (2, 3))
+    assert pairs[10] == pytest.approx(pairs[11])
+    assert triples[10] > triples[11] + 0.5
+
+
 def test_scores_prefer_known_word_order(spark, odd_docs, no_docs):
     texts = made_up_texts(40, 8) * 3
     turned = [" ".join(reversed(t.split())) for t in texts[:40]]
