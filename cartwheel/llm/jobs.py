@@ -120,5 +120,5 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Numbers of the lines of every document that repeat an earlier line exactly or up to one word."""
+    """Numbers of the lines of every document that repeat an earlier line exactly or up to a tenth of their words."""
     return line_dedup.repeated_lines(spark, load(spark, root, "documents")).select("doc_id", "n_lines", "removed")

@@ -1,16 +1,16 @@
-"""Removes lines that repeat an earlier line, exactly or up to one word.
+"""Removes lines that repeat an earlier line, exactly or up to a tenth of their words.
 
-Equal lines are combined first. Two different lines are near copies if one word
-added, dropped or replaced turns one into the other. For these, every line emits
-its deletion neighbourhood as hashed keys: itself and itself without each single
-word. Lines within one edit share a key, and the place of the missing word, kept
-beside the key, verifies the distance: the same place in both means a replaced
-word, none in one of them an added word. All else is two edits apart.
+Equal lines are combined first. Two different lines are near copies if few words
+added, dropped or replaced turn one into the other: at most one for every ten words
+of the longer line, and one for shorter lines.
 
-Only lines that can have a partner emit their neighbourhood: one edit leaves either
-the first or the second half of a line as it was, so a line that shares neither half
-with another is out. No pairs are formed; per key the earliest line of each kind
-settles which lines have an earlier near copy.
+Near copies share most of their words. Every line sorts its distinct words from rare
+to common and uses one more of them as keys than a near copy can have changed; two
+near copies then have the first word that they share among the keys of both. Lines
+meet only others of similar length. How common a word is comes from a sample, which
+settles the cost alone: any order of the words finds the same pairs. Lines that share
+a key first compare 128 bits that stand for their words, in which near copies differ by
+as few bits as words. What is left is compared word by word until an earlier line is near.
 
 Lines are split at line feeds and compared by their words. Lines of fewer than
 eight words have only exact copies. Blank lines and null or empty texts have
@@ -21,8 +21,9 @@ the same lines. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
+from operator import ne
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,13 @@ from pyspark.sql import functions as F
 from cartwheel.llm.text import store, text_key, whole_text
 
 NEAR_FROM_WORDS = 8
+WORDS_PER_EDIT = 10
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2 ** 64
-INVERSE = pow(BASE, -1, 1 << 64)
-MASK = (1 << 64) - 1
-ROWS_PER_GROUP = 2_000_000
+SAMPLED_TEXTS = 4000
+COMMON_WORDS = 65_536
+KEYS_PER_GROUP = 1_000_000
+WORDS_PER_GROUP = 4_000_000
+LEAST_GROUPS = 65  # small corpora use many tasks too
 ROWS_AT_ONCE = 500
 
 
@@ -48,104 +52,169 @@ class Lines:
         self.text = np.repeat(np.arange(len(texts)), [len(own) for own in lines])
         self.number = np.array([number for own in lines for number, _ in own], np.int64)
         self.words = np.array([len(words) for own in lines for _, words in own], np.int64)
-        hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, chain.from_iterable(w for own in lines for _, w in own))), np.uint64)
+        self.hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, chain.from_iterable(w for own in lines for _, w in own))), np.uint64)
         self.start = np.cumsum(self.words) - self.words
-        self.place = np.arange(len(hashes)) - np.repeat(self.start, self.words)
+        place = np.arange(len(self.hashes)) - np.repeat(self.start, self.words)
         powers = np.cumprod(np.append(np.uint64(1), np.full(self.words.max(initial=0), BASE, np.uint64)), dtype=np.uint64)
-        self._inverse = np.cumprod(np.append(np.uint64(1), np.full(self.words.max(initial=0), INVERSE, np.uint64)), dtype=np.uint64)
-        self._sums = np.append(np.uint64(0), np.cumsum(hashes * powers[self.place], dtype=np.uint64))
-        self.hash = self.part(np.zeros_like(self.words), self.words)
-
-    def part(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """Hash of the words from ``first`` to before ``last`` of every line."""
-        return (self._sums[self.start + last] - self._sums[self.start + first]) * self._inverse[first]
-
-    def halves(self) -> np.ndarray:
-        """Four keys for each line: both halves, as the shorter and as the longer line of a pair."""
-        keys = []
-        for shorter in (self.words, np.maximum(self.words - 1, 0)):
-            half = shorter // 2
-            keys.append(self.part(np.zeros_like(half), half) ^ (shorter * 2).astype(np.uint64) * np.uint64(INVERSE))
-            keys.append(self.part(self.words - (shorter - half), self.words) ^ (shorter * 2 + 1).astype(np.uint64) * np.uint64(INVERSE))
-        return np.column_stack(keys)
-
-    def without_each(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word of the chosen lines: the line, the word's place, and the hash of the line without it."""
-        line = np.repeat(chosen, self.words[chosen])
-        place = np.arange(len(line)) - np.repeat(np.cumsum(self.words[chosen]) - self.words[chosen], self.words[chosen])
-        start, end = self._sums[self.start[line]], self._sums[self.start[line] + self.words[line]]
-        before = self._sums[self.start[line] + place] - start
-        after = (end - self._sums[self.start[line] + place + 1]) * np.uint64(INVERSE)
-        return line, place, before + after
-
-
-def _line_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.append(np.uint64(0), np.cumsum(self.hashes * powers[place], dtype=np.uint64))
+        self.hash = (sums[self.start + self.words] - sums[self.start]).view(np.int64)
+
+    def marks(self) -> list[np.ndarray]:
+        """128 bits for each line in two halves; each word sets one of them."""
+        bit = np.uint64(1) << (self.hashes & np.uint64(63))
+        upper = (self.hashes & np.uint64(64)) > 0
+        return [np.bitwise_or.reduceat(np.where(half, bit, np.uint64(0)), self.start).view(np.int64) for half in (~upper, upper)]
+
+    def rare_keys(self, common: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the lines that can have near copies, in the order of their lines, and the number of each line's keys."""
+        line = np.repeat(np.arange(len(self.words)), self.words)
+        near = self.words[line] >= NEAR_FROM_WORDS
+        line, word = line[near], self.hashes[near]
+        weight = word >> np.uint64(6)
+        if len(common):
+            at = np.minimum(np.searchsorted(common, word), len(common) - 1)
+            weight = weight | np.where(common[at] == word, times[at], 0).astype(np.uint64) << np.uint64(58)
+        order = np.lexsort((word, weight, line))
+        line, word = line[order], word[order]
+        new = np.append(True, (line[1:] != line[:-1]) | (word[1:] != word[:-1]))[: len(line)]
+        line, word = line[new], word[new]
+        # The longer line of a pair has at most 10 / 9 of the shorter one's words, and so one edit for 9 of those.
+        edits = np.maximum(1, self.words // (WORDS_PER_EDIT - 1))
+        chosen = np.arange(len(line)) - np.searchsorted(line, line) <= edits[line]
+        line, word = line[chosen], word[chosen]
+        own, longer = (np.floor(np.log(n) / np.log(1.5)).astype(np.uint64) for n in (self.words, self.words + edits))
+        also = own[line] != longer[line]
+        keys = np.append(word ^ own[line] * np.uint64(BASE), word[also] ^ longer[line[also]] * np.uint64(BASE))
+        line = np.append(line, line[also])
+        return keys[np.argsort(line, kind="stable")].view(np.int64), np.bincount(line, minlength=len(self.words))
+
+
+def _word_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-            part = batch.slice(start, ROWS_AT_ONCE)
-            lines = Lines(part.column(1).to_pylist())
-            near = lines.words >= NEAR_FROM_WORDS
-            halves = np.where(near[:, None], lines.halves().view(np.int64), 0)
-            sizes = np.append(0, np.cumsum(np.where(near, 4, 0))).astype(np.int32)
-            yield pa.record_batch(
-                [
-                    part.column(0).take(pa.array(lines.text)),
-                    pa.array(lines.number, pa.int32()),
-                    pa.array(lines.hash.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(sizes), pa.array(halves[near].ravel(), pa.int64())),
-                ],
-                ["doc_id", "line_no", "line", "halves"],
-            )
+        words, times = np.unique(Lines(batch.column(0).to_pylist()).hashes.view(np.int64), return_counts=True)
+        yield pa.record_batch([pa.array(words), pa.array(times)], ["word", "times"])
+
+
+def _common_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the common words in a sample of the texts, and how common each is, from 1 to 63."""
+    sample = texts.select("text").sample(min(1.0, SAMPLED_TEXTS / max(1, texts.count())), seed=1)
+    counts = sample.mapInArrow(_word_task, "word bigint, times bigint").groupBy("word").agg(F.sum("times").alias("times"))
+    top = counts.where("times > 1").orderBy(F.desc("times"), "word").limit(COMMON_WORDS).toArrow()
+    words, times = top["word"].to_numpy().view(np.uint64), top["times"].to_numpy()
+    order = np.argsort(words)
+    return words[order], np.minimum(63, 3 * np.log2(times[order])).astype(np.int64)
+
 
+def _line_task(common) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                lines = Lines(part.column(1).to_pylist())
+                keys, sizes = lines.rare_keys(*common.value)
+                yield pa.record_batch(
+                    [
+                        part.column(0).take(pa.array(lines.text)),
+                        pa.array(lines.number, pa.int32()),
+                        pa.array(lines.hash),
+                        pa.array(lines.words, pa.int32()),
+                        *map(pa.array, lines.marks()),
+                        pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(keys)),
+                    ],
+                    ["doc_id", "line_no", "line", "words", "low", "high", "keys"],
+                )
 
-VARIANT = "key bigint, place int, line bigint, doc_id bigint, line_no int"
+    return run
 
 
-def _variant_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partner_task(table: pa.Table) -> pa.Table:
+    """The keys and lines for which another line with the same key may be a near copy, judged by length and marks."""
+    order = np.argsort(table["key"].to_numpy(), kind="stable")
+    key, line, words, low, high = (table[c].to_numpy()[order] for c in ("key", "line", "words", "low", "high"))
+    partner = np.zeros(len(key), bool)
+    a, distance = np.arange(len(key)), 0
+    while len(a):
+        distance += 1
+        a = a[a + distance < len(key)]
+        a = a[key[a] == key[a + distance]]
+        i = a[~(partner[a] & partner[a + distance])]
+        j = i + distance
+        edits = np.maximum(1, np.maximum(words[i], words[j]) // WORDS_PER_EDIT)
+        near = np.abs(words[i] - words[j]) <= edits
+        for x, y in ((i, j), (j, i)):
+            only = (low[x] & ~low[y]).view(np.uint64), (high[x] & ~high[y]).view(np.uint64)
+            near &= np.bitwise_count(only[0]).astype(int) + np.bitwise_count(only[1]) <= edits
+        partner[i[near]] = partner[j[near]] = True
+    return pa.table({"key": key[partner], "of_line": line[partner]})
+
+
+CANDIDATE = "key bigint, line bigint, doc_id bigint, line_no int, words binary"
+
+
+def _candidate_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The word hashes of every wanted line, once for each of its keys."""
+    names = [column.split()[0] for column in CANDIDATE.split(", ")]
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_AT_ONCE):
             part = batch.slice(start, ROWS_AT_ONCE)
             lines = Lines(part.column(1).to_pylist())
-            wanted = {(t, w["line"], w["line_no"]) for t, own in enumerate(part.column(2).to_pylist()) for w in own}
-            found = zip(lines.text.tolist(), lines.hash.view(np.int64).tolist(), lines.number.tolist(), strict=True)
-            chosen = np.array([i for i, line in enumerate(found) if line in wanted], np.int64)
-            line, place, key = lines.without_each(chosen)
-            line, place = np.append(chosen, line), np.append(np.full(len(chosen), -1), place)
-            yield pa.record_batch(
-                [
-                    pa.array(np.append(lines.hash[chosen], key).view(np.int64)),
-                    pa.array(place, pa.int32()),
-                    pa.array(lines.hash[line].view(np.int64)),
-                    part.column(0).take(pa.array(lines.text[line])),
-                    pa.array(lines.number[line], pa.int32()),
-                ],
-                [column.split()[0] for column in VARIANT.split(", ")],
-            )
-
-
-def _earlier_task(table: pa.Table) -> pa.Table:
-    """Lines that have an earlier line within one edit, judged by the earliest line of each key and place."""
+            wanted = {(t, w["line"], w["line_no"]): w["keys"] for t, own in enumerate(part.column(2).to_pylist()) for w in own}
+            for i, line in enumerate(zip(lines.text.tolist(), lines.hash.tolist(), lines.number.tolist(), strict=True)):
+                if keys := wanted.get(line):
+                    words = lines.hashes[lines.start[i] : lines.start[i] + lines.words[i]].tobytes()
+                    doc_id = part.column(0)[line[0]].as_py()
+                    columns = [keys, *([value] * len(keys) for value in (line[1], doc_id, line[2], words))]
+                    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+
+def near_copies(a: list[int], b: list[int]) -> bool:
+    """Whether one edit for every ten words of the longer line, or a single one, turns one line into the other."""
+    edits = max(1, max(len(a), len(b)) // WORDS_PER_EDIT)
+    if abs(len(a) - len(b)) > edits:
+        return False
+    if len(a) == len(b) and sum(map(ne, a, b)) <= edits:
+        return True
+    # Edit distance a column at a time: bits hold where the distance rises or falls from one word of a to the next.
+    places: dict[int, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    every, last, distance = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
+    rises, falls = every, 0
+    for word in b:
+        same = places.get(word, 0)
+        level = ((same & rises) + rises ^ rises) | same
+        up, down = falls | every & ~(level | rises), rises & level
+        distance += (up & last > 0) - (down & last > 0)
+        up, down = up << 1 | 1, down << 1
+        same |= falls
+        rises, falls = every & (down | ~(same | up)), every & up & same
+    return distance <= edits
+
+
+def _near_task(table: pa.Table) -> pa.Table:
+    """Lines that have an earlier near copy among the lines with the same key."""
     ids = table["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
-    key, place, line, number = (table[c].to_numpy() for c in ("key", "place", "line", "line_no"))
-    order = np.lexsort((number, ids))
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    # A line's rows can have different ranks here; its first one stands for its position.
-    _, of_line = np.unique(line, return_inverse=True)
-    first = np.full(of_line.max(initial=-1) + 1, len(rank))
-    np.minimum.at(first, of_line, rank)
-    rank = first[of_line]
-
-    def earliest(groups: np.ndarray, among: np.ndarray) -> np.ndarray:
-        least = np.full(groups.max(initial=-1) + 1, len(rank))
-        np.minimum.at(least, groups[among], rank[among])
-        return least[groups]
-
-    _, by_key = np.unique(key, return_inverse=True)
-    _, by_place = np.unique(by_key * (place.max(initial=0) + 2) + place + 1, return_inverse=True)
-    whole = place < 0
-    before = np.where(whole, earliest(by_key, ~whole), np.minimum(earliest(by_place, ~whole), earliest(by_key, whole)))
-    return pa.table({"line": np.unique(line[before < rank])})
+    keys, lines = table["key"].to_numpy(), table["line"].to_numpy()
+    order = np.lexsort((table["line_no"].to_numpy(), ids, keys))
+    held: dict[int, tuple[list[int], set[int]]] = {}
+    near: set[int] = set()
+    ends = np.append(np.flatnonzero(np.diff(keys[order])) + 1, len(order))
+    for group in np.split(order, ends[:-1]):
+        earlier: list[int] = []
+        for line, i in dict(zip(lines[group].tolist(), group.tolist(), strict=True)).items():
+            if line not in held:
+                words = np.frombuffer(table["words"][i].as_py(), np.int64).tolist()
+                held[line] = words, set(words)
+            words, distinct = held[line]
+            for place, other in enumerate(earlier if line not in near else ()):
+                other_words, other_distinct = held[other]
+                if len(distinct - other_distinct) <= max(1, max(len(words), len(other_words)) // WORDS_PER_EDIT) and near_copies(words, other_words):
+                    near.add(line)
+                    earlier.insert(0, earlier.pop(place))  # most near copies are near to the same line
+                    break
+            earlier.append(line)
+    return pa.table({"line": pa.array(sorted(near), pa.int64())})
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -155,23 +224,27 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     the lines that repeat an earlier one.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    lines = texts.mapInArrow(_line_task, "doc_id bigint, line_no int, line bigint, halves array<bigint>")
+    common = spark.sparkContext.broadcast(_common_words(texts))
+    lines = texts.mapInArrow(_line_task(common), "doc_id bigint, line_no int, line bigint, words int, low bigint, high bigint, keys array<bigint>")
     lines = store(spark, lines, "text-lines")
     first = F.min(F.struct("doc_id", "line_no")).alias("first")
-    distinct = store(spark, lines.groupBy("line").agg(first, F.first("halves").alias("halves")), "distinct-lines")
+    distinct = lines.groupBy("line").agg(first, *[F.first(c).alias(c) for c in ("words", "low", "high", "keys")])
+    distinct = store(spark, distinct, "distinct-lines")
 
-    halves = distinct.select("line", "first", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    partners = halves.join(shared, "half", "left_semi").select("line", "first").distinct()
-    wanted = partners.groupBy(F.col("first.doc_id").alias("of_doc")).agg(F.collect_list(F.struct("line", "first.line_no")).alias("wanted"))
+    groups = max(LEAST_GROUPS, 1 + (distinct.agg(F.sum(F.size("keys"))).first()[0] or 0) // KEYS_PER_GROUP)
+    keys = distinct.select("line", "words", "low", "high", F.explode("keys").alias("key"))
+    partners = keys.groupBy(F.pmod("key", F.lit(groups))).applyInArrow(_partner_task, "key bigint, of_line bigint")
+    partners = partners.groupBy("of_line").agg(F.collect_list("key").alias("keys"))
+    partners = distinct.select("line", "first", "words").join(partners, F.col("line") == F.col("of_line"))
+    wanted = partners.groupBy(F.col("first.doc_id").alias("of_doc")).agg(
+        F.collect_list(F.struct("line", "first.line_no", "keys")).alias("wanted"), F.sum(F.col("words") * F.size("keys")).alias("words")
+    )
     wanted = store(spark, wanted, "lines-with-partners")
     # Sorted on both sides at every size, so that the cost follows the input.
-    variants = (
-        texts.join(wanted.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of_doc"))).select("doc_id", "text", "wanted").mapInArrow(_variant_task, VARIANT)
-    )
-    words = wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0
-    parts = 1 + 50 * words // ROWS_PER_GROUP
-    near = variants.groupBy(F.pmod("key", F.lit(parts))).applyInArrow(_earlier_task, "line bigint").distinct()
+    candidates = texts.join(wanted.hint("merge"), F.col("doc_id").eqNullSafe(F.col("of_doc"))).select("doc_id", "text", "wanted")
+    candidates = candidates.mapInArrow(_candidate_task, CANDIDATE)
+    groups = max(LEAST_GROUPS, 1 + (wanted.agg(F.sum("words")).first()[0] or 0) // WORDS_PER_GROUP)
+    near = candidates.groupBy(F.pmod("key", F.lit(groups))).applyInArrow(_near_task, "line bigint").distinct()
     settled = distinct.join(near.withColumn("near", F.lit(True)), "line", "left").select("line", "first", "near")
     settled = store(spark, settled, "settled-lines")
 

@@ -91,27 +91,30 @@ def test_fingerprint_groups_match_all_pairs(spark, odd_docs):
     assert len(set(group)) < len({r.doc_id for r in rows})
 
 
-def within_one_edit(a: list[str], b: list[str]) -> bool:
+def within_a_tenth(a: list[str], b: list[str]) -> bool:
     if a == b:
         return True
-    if min(len(a), len(b)) < line_dedup.NEAR_FROM_WORDS or abs(len(a) - len(b)) > 1:
+    if min(len(a), len(b)) < line_dedup.NEAR_FROM_WORDS:
         return False
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b, strict=True)) == 1
-    short, long = sorted((a, b), key=len)
-    return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1] <= max(1, max(len(a), len(b)) // 10)
 
 
 def test_repeated_lines_match_all_pairs(spark):
     draw = random.Random(11)
-    base = [[f"w{draw.randrange(6)}" for _ in range(draw.choice([3, 8, 9, 12]))] for _ in range(30)]
+    base = [[f"w{draw.randrange(6)}" for _ in range(draw.choice([3, 8, 9, 12, 19, 20, 33, 50]))] for _ in range(30)]
     docs = []
     for doc_id in range(120):
         lines = []
         for _ in range(draw.randrange(5)):
             words = list(draw.choice(base))
-            for _ in range(draw.choice([0, 0, 1, 2])):
-                words[draw.randrange(len(words))] = f"w{draw.randrange(6)}"
+            for _ in range(draw.choice([0, 0, 1, 2, 4, 6])):
+                at = draw.randrange(len(words))
+                words[at : at + draw.randrange(2)] = [f"w{draw.randrange(6)}"] * draw.randrange(2)
             lines.append(" ".join(words[draw.randrange(2) :]))
         docs.append((doc_id, "\n".join(lines)))
     seen, expected = [], {}
@@ -119,7 +122,7 @@ def test_repeated_lines_match_all_pairs(spark):
         expected[doc_id] = []
         for number, line in enumerate(text.split("\n")):
             if words := line.split():
-                if any(within_one_edit(words, other) for other in seen):
+                if any(within_a_tenth(words, other) for other in seen):
                     expected[doc_id].append(number)
                 seen.append(words)
     found = line_dedup.repeated_lines(spark, spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
