@@ -114,14 +114,14 @@ def _line_task(common) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Recor
                 keys, sizes = lines.rare_keys(*common.value)
                 yield pa.record_batch(
                     [
-                        part.column(0).take(pa.array(lines.text)),
+                        *(part.column(i).take(pa.array(lines.text)) for i in (0, 2)),
                         pa.array(lines.number, pa.int32()),
                         pa.array(lines.hash),
                         pa.array(lines.words, pa.int32()),
                         *map(pa.array, lines.marks()),
                         pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(keys)),
                     ],
-                    ["doc_id", "line_no", "line", "words", "low", "high", "keys"],
+                    ["doc_id", "text_key", "line_no", "line", "words", "low", "high", "keys"],
                 )
 
     return run
@@ -217,17 +217,13 @@ def _near_task(table: pa.Table) -> pa.Table:
     return pa.table({"line": pa.array(sorted(near), pa.int64())})
 
 
-def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id, text``): ``doc_id, text_key, n_lines, removed``.
-
-    ``n_lines`` counts lines with words; ``removed`` holds the numbers, from 0, of
-    the lines that repeat an earlier one.
-    """
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+def _find_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``of_doc, of_text, removed`` for each text with lines that repeat an earlier one: their numbers, from 0."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), text_key(whole_text()).alias("text_key"))
     common = spark.sparkContext.broadcast(_common_words(texts))
-    lines = texts.mapInArrow(_line_task(common), "doc_id bigint, line_no int, line bigint, words int, low bigint, high bigint, keys array<bigint>")
+    lines = texts.mapInArrow(_line_task(common), "doc_id bigint, text_key bigint, line_no int, line bigint, words int, low bigint, high bigint, keys array<bigint>")
     lines = store(spark, lines, "text-lines")
-    first = F.min(F.struct("doc_id", "line_no")).alias("first")
+    first = F.min(F.struct("doc_id", "line_no", "text_key")).alias("first")
     distinct = lines.groupBy("line").agg(first, *[F.first(c).alias(c) for c in ("words", "low", "high", "keys")])
     distinct = store(spark, distinct, "distinct-lines")
 
@@ -248,15 +244,33 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     settled = distinct.join(near.withColumn("near", F.lit(True)), "line", "left").select("line", "first", "near")
     settled = store(spark, settled, "settled-lines")
 
-    own = F.struct("doc_id", "line_no")
+    own = F.struct("doc_id", "line_no", "text_key")
     gone = lines.join(settled, "line").where(F.col("near") | ~own.eqNullSafe(F.col("first")))
-    removed = gone.groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("removed"))
+    removed = gone.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("line_no")).alias("removed"))
+    return removed.withColumnsRenamed({"doc_id": "of_doc", "text_key": "of_text"})
+
+
+def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """One row per row of ``docs`` (``doc_id, text``): ``doc_id, text_key, n_lines, removed``.
+
+    ``n_lines`` counts lines with words; ``removed`` holds the numbers, from 0, of
+    the lines that repeat an earlier one.
+    """
     counts = docs.select(
         "doc_id",
         text_key(whole_text()).alias("text_key"),
         F.size(F.filter(F.split(whole_text(), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))).alias("n_lines"),
     )
-    removed = removed.withColumnRenamed("doc_id", "of_doc")
-    return counts.join(removed, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left").select(
+    same_text = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text"))
+    return counts.join(_find_repeats(spark, docs), same_text, "left").select(
         "doc_id", "text_key", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed")
     )
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without the lines that ``repeated_lines`` lists in their texts, all other columns unchanged."""
+    gone = _find_repeats(spark, docs)
+    same_text = docs["doc_id"].eqNullSafe(gone["of_doc"]) & (text_key(whole_text(docs["text"])) == gone["of_text"])
+    left = F.filter(F.split(docs["text"], "\n"), lambda line, number: ~F.array_contains(gone["removed"], number))
+    text = F.when(gone["removed"].isNull(), docs["text"]).otherwise(F.array_join(left, "\n")).alias("text")
+    return docs.join(gone, same_text, "left").select(*[text if c == "text" else docs[c] for c in docs.columns])

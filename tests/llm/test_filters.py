@@ -129,6 +129,14 @@ def test_repeated_lines_match_all_pairs(spark):
     assert {r.doc_id: r.removed for r in found} == expected
 
 
+def test_texts_lose_their_repeated_lines(spark):
+    rows = [(1, "a b\n\nc d", "x"), (2, "e f\na b\n\ng h", "y"), (2, "i j\nk l", "z"), (3, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, removed string")
+    left = line_dedup.drop_repeated_lines(spark, docs)
+    assert left.columns == docs.columns
+    assert {tuple(r) for r in left.collect()} == {rows[0], (2, "e f\n\ng h", "y"), rows[2], rows[3]}
+
+
 def test_empty_and_odd_tables(spark, odd_docs, no_docs):
     for step in (quality_rules.keep_good, exact_dedup.drop_copies, simhash.drop_near_copies, line_dedup.repeated_lines):
         assert step(spark, no_docs).count() == 0
