@@ -19,6 +19,7 @@ from cartwheel.llm import (
     mixing,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     sharding,
     simhash,
     warc,
@@ -122,3 +123,15 @@ def language_scores(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Numbers of the lines of every document that repeat an earlier line exactly or up to a tenth of their words."""
     return line_dedup.repeated_lines(spark, load(spark, root, "documents")).select("doc_id", "n_lines", "removed")
+
+
+def unrepeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur anywhere else."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return repeated_passages.find_repeats(spark, load(spark, root, "documents")).select(
+        "doc_id",
+        F.col("n_bytes").cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        "kept_sha256",
+    )
