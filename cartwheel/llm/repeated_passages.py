@@ -41,7 +41,7 @@ from cartwheel.llm.text import store, whole_text
 LENGTH = 400
 GRAM = 128
 MOST_MEMBERS = 4096  # different surroundings of one gram that a single task refines
-CHUNK = 1 << 18  # places whose identifiers are computed at a time
+CHUNK = 1 << 16  # places whose identifiers are computed at a time
 SHARE = 1 << 21  # bytes of text that are refined at a time
 
 _ANCHORS = "gram bigint, around bigint, text_id binary, first int, last int"
@@ -65,24 +65,26 @@ def _eights(data: np.ndarray) -> np.ndarray:
     return np.ndarray((max(len(data) - 7, 0),), "<u8", buffer=np.ascontiguousarray(data), strides=(1,)).astype(np.uint64)
 
 
-def string_ids(data: np.ndarray, length: int) -> np.ndarray:
-    """An identifier of the ``length`` (8 or more) bytes at every place, refined from those of shorter strings."""
-    ids, depth = _eights(data), 8
+def _deeper(ids: np.ndarray, depth: int, length: int) -> np.ndarray:
+    """Identifiers of ``length`` bytes at every place, refined from those of ``depth`` bytes."""
     while depth < length:
         step = min(depth, length - depth)
         ids, depth = _joined(ids[:-step], ids[step:]), depth + step
     return ids
 
 
+def string_ids(data: np.ndarray, length: int) -> np.ndarray:
+    """An identifier of the ``length`` (8 or more) bytes at every place."""
+    return _deeper(_eights(data), 8, length)
+
+
 def _least(keys: np.ndarray, reach: int) -> np.ndarray:
     """The least of each ``reach`` neighbouring keys."""
-    room = -(-len(keys) // reach) * reach
-    rows = np.full(room, np.iinfo(np.uint64).max, np.uint64)
-    rows[: len(keys)] = keys
-    rows = rows.reshape(-1, reach)
-    ahead = np.minimum.accumulate(rows, axis=1).ravel()
-    behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[: len(keys) - reach + 1], ahead[reach - 1 : len(keys)])
+    width = 1
+    while width < reach:
+        step = min(width, reach - width)
+        keys, width = np.minimum(keys[:-step], keys[step:]), width + step
+    return keys
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,16 +108,18 @@ def _anchors(batch: pa.RecordBatch, length: int, gram: int) -> Iterator[pa.Recor
     place_bits = np.uint64(0xFFFFFF)
     for low in range(int(offsets[0]), int(offsets[-1]) - length + 1, CHUNK):
         part = data[low : min(low + CHUNK + length - 1, int(offsets[-1]))]
-        grams, whole = string_ids(part, gram), string_ids(part, length)
+        grams = string_ids(part, gram)
+        whole = _deeper(grams, gram, length)
         keys = (grams & ~place_bits) | np.arange(len(grams), dtype=np.uint64)
         anchor = (_least(keys, length - gram + 1) & place_bits).astype(np.int64)
-        text = np.searchsorted(starts, np.arange(low, low + len(anchor)), "right") - 1
-        inside = (text >= 0) & (np.arange(low, low + len(anchor)) <= ends[text])
+        opened = np.bincount(np.clip(starts - low, 0, len(anchor)), minlength=len(anchor) + 1)
+        closed = np.bincount(np.clip(ends + 1 - low, 0, len(anchor)), minlength=len(anchor) + 1)
+        inside = np.cumsum(opened - closed)[:-1] > 0
         first, last = _runs(np.where(inside, anchor, -1))
         kept = inside[first]
         first, last = first[kept], last[kept]
         around = _joined(_joined(whole[first], whole[last]), (last - first).astype(np.uint64))
-        of_text = text[first]
+        of_text = np.searchsorted(starts, first + low, "right") - 1
         yield pa.record_batch(
             [
                 pa.array(grams[anchor[first]].view(np.int64)),
@@ -141,7 +145,7 @@ def refine(data: np.ndarray, room: np.ndarray, length: int) -> np.ndarray:
     keys, depth = _eights(data)[places], 8
     ends = np.full(len(places), len(places) - 1, np.int64)
     while True:
-        order = np.lexsort((keys, ends)) if depth > 8 else np.argsort(keys)
+        order = np.argsort(keys if depth == 8 else ends << 32 | keys)
         places, keys, ends = places[order], keys[order], ends[order]
         new = np.append(True, (keys[1:] != keys[:-1]) | (ends[1:] != ends[:-1]))
         first = np.flatnonzero(new)
