@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from cartwheel.llm import (
     bpe,
     exact_dedup,
+    importance,
     katz,
     line_dedup,
+    manifest,
     mixing,
     quality_classifier,
     quality_rules,
@@ -24,7 +26,7 @@ from cartwheel.llm import (
     simhash,
     warc,
 )
-from cartwheel.llm.text import whole_text
+from cartwheel.llm.text import lower_ascii, whole_text
 from cartwheel.sources.tables import load
 
 
@@ -135,3 +137,29 @@ def unrepeated_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         "kept_sha256",
     )
+
+
+def verified_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests and proofs of all documents, and whether each still leads to the root.
+
+    A fifth of the documents, chosen by id, is checked with its text in lower case, as if changed after signing.
+    """
+    docs = load(spark, root, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    fields = [F.when(changed, lower_ascii(F.col("text"))).otherwise(F.col("text")) if name == "text" else F.col(name) for name in manifest.FIELDS]
+    signed = manifest.build_manifest(spark, docs, received=manifest.leaf_digest(*fields))
+    rows = manifest.prove(signed).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        manifest.fold(F.col("received"), F.col("path")).alias("folded_root"),
+    )
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of all documents by likeness to the benchmark texts, and the ranks of the 5% that are drawn."""
+    docs, target = load(spark, root, "documents"), load(spark, root, "benchmark")
+    return importance.resample(spark, docs, target).select("doc_id", "n_features", "weight", "score", "rank")

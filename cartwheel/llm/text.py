@@ -7,6 +7,8 @@ counts as empty everywhere.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def whole_text(column: str | Column = "text") -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z in lower case and all other characters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def words(text: Column) -> Column:
     """The words of a text in order."""
     return F.array_remove(F.split(text, SPACES), "")
