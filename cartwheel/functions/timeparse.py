@@ -23,12 +23,8 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def to_instant(ts: Column) -> Column:
-    """The UTC instant of an ISO timestamp; NULL when it does not match the pattern or names no real time.
-
-    Missing parts of the time are zero. The time as written is read as UTC and
-    then moved by its offset, so the result never depends on the session time zone.
-    """
+def _moved_instant(ts: Column) -> Column:
+    """The instant of an ISO timestamp of any length and offset: the time as written, moved by its offset."""
     written = F.regexp_replace(ts, _ZONE, "")
     whole = (
         F.when(F.length(written) == _DATE_LENGTH, F.concat(written, F.lit("T00:00:00Z")))
@@ -38,8 +34,20 @@ def to_instant(ts: Column) -> Column:
     hours = F.regexp_extract(ts, _OFFSET, 1)
     minutes = F.concat(F.substring(hours, 1, 1), F.regexp_extract(ts, _OFFSET, 2)).try_cast("int")
     offset = F.coalesce(hours.try_cast("bigint") * 60 + minutes, F.lit(0))
-    instant = F.timestamp_micros(F.unix_micros(whole.try_cast("timestamp")) - offset * F.lit(MICROS_PER_MINUTE))
-    return F.when(ts.rlike(ISO_PATTERN), instant)
+    return F.timestamp_micros(F.unix_micros(whole.try_cast("timestamp")) - offset * F.lit(MICROS_PER_MINUTE))
+
+
+def to_instant(ts: Column) -> Column:
+    """The UTC instant of an ISO timestamp; NULL when it does not match the pattern or names no real time.
+
+    Missing parts of the time are zero. Nearly all events have a full time, which
+    one cast reads once it names its zone; the others take the longer way. The
+    result never depends on the session time zone.
+    """
+    has_zone = ts.endswith("Z") | (F.substring(ts, -3, 1) == ":") & F.substring(ts, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, ts).otherwise(F.concat(ts, F.lit("Z")))
+    full = F.when(F.length(ts) > _MINUTE_LENGTH + 2, zoned.try_cast("timestamp"))
+    return F.when(ts.rlike(ISO_PATTERN), F.coalesce(full, _moved_instant(ts)))
 
 
 def is_iso_timestamp(ts: Column) -> Column:

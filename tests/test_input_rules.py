@@ -17,6 +17,9 @@ TIMES = {
     "2026-01-19 12:30Z": dt.datetime(2026, 1, 19, 12, 30),
     "2026-01-19T12:30:05.25+19:00": dt.datetime(2026, 1, 18, 17, 30, 5, 250000),
     "2026-01-19T12:30-00:30": dt.datetime(2026, 1, 19, 13, 0),
+    "2026-01-19T12:30:05": dt.datetime(2026, 1, 19, 12, 30, 5),
+    "2026-01-19T12:30:05.123456789Z": dt.datetime(2026, 1, 19, 12, 30, 5, 123456),
+    "2026-01-19 12:30:05-05:30": dt.datetime(2026, 1, 19, 18, 0, 5),
     "2026-01-19": dt.datetime(2026, 1, 19),
     "2026-01-19T12:00:00Z\n": None,
     "2026-01-19T25:00": None,
@@ -26,7 +29,14 @@ TIMES = {
 }
 
 
-def test_times_with_and_without_seconds_and_offsets(spark):
+@pytest.fixture(params=["UTC", "Asia/Kolkata"])
+def zone(spark, request):
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_times_with_and_without_seconds_and_offsets(spark, zone):
     rows = spark.createDataFrame([(t,) for t in TIMES], "t string").select("t", F.unix_micros(to_instant(F.col("t"))).alias("at"))
     epoch = dt.datetime(1970, 1, 1)
     expected = {t: None if at is None else (at - epoch) // dt.timedelta(microseconds=1) for t, at in TIMES.items()}
