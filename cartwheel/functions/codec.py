@@ -5,6 +5,7 @@ missing padding, and its JSON reader accepts trailing text after a value;
 both are tightened here so that only well-formed messages pass.
 """
 
+from string import ascii_lowercase, ascii_uppercase
 from uuid import uuid4
 
 from pyspark.sql import Column
@@ -81,3 +82,8 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
 def one_line(text: Column) -> Column:
     """Replace raw line breaks by spaces; strict JSON only allows them between tokens."""
     return F.regexp_replace(text, r"[\r\n]", " ")
+
+
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case and every other character as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)

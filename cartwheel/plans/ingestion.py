@@ -21,7 +21,6 @@ from cartwheel import schemas
 from cartwheel.operators import ingest as checks
 from cartwheel.sources import lake as lake_io
 from cartwheel.sources import quarantine as quarantine_io
-from cartwheel.sources.store import read_table
 
 
 @dataclass
@@ -35,31 +34,12 @@ def merge_into_lake(spark: SparkSession, winners: DataFrame, lake_path: str) ->
     """Add ``winners`` to the lake, each in the place of a stored object with the same key.
 
     ``winners`` holds one new object per key (``body``, ``publish_time``, the
-    event fields and the path keys). Of a new and a stored object with one key
-    the one published later stays, the new one if their times are equal or the
-    stored time is unknown; so deliveries may be ingested in any order. The
-    written days, which the calendar bounds, are listed as a filter, so only
-    their folders are searched for later versions.
+    event fields, the path keys and the message text ``data``). Of several
+    versions of an object readers take the one published last, so deliveries may
+    be ingested in any order, by any number of writers, and again.
     """
-    new_objects = winners.select(
-        "body",
-        *[name for name in schemas.EVENT_FIELDS if name != "event_type"],
-        F.current_timestamp().alias("stored_at"),
-        "publish_time",
-        *schemas.PARTITION_KEYS,
-    )
-    stored = read_table(spark, lake_path, lake_io.FILE_SCHEMA)
-    if stored is None:
-        lake_io.write_lake(new_objects, lake_path)
-        return
-    days = [F.struct(*[F.lit(value) for value in row]) for row in winners.select(*schemas.DATE_KEYS).distinct().collect()]
-    if not days:
-        return
-    held = stored.where(F.struct(*schemas.DATE_KEYS).isin(*days) & F.col("publish_time").isNotNull())
-    same_object = [new_objects[name] == held[name] for name in schemas.PARTITION_KEYS]
-    same_object.append(lake_io.object_key(new_objects["event_id"]) == lake_io.object_key(held["event_id"]))
-    newer = new_objects.join(held, [*same_object, held["publish_time"] > new_objects["publish_time"]], "left_anti")
-    lake_io.write_lake(newer, f"{lake_path}/{lake_io.ARRIVALS}")
+    fields = [name for name in schemas.EVENT_FIELDS if name != "event_type"]
+    lake_io.add_arrivals(spark, winners.select("body", *fields, "publish_time", "data", *schemas.PARTITION_KEYS), lake_path)
 
 
 def ingest(
@@ -80,12 +60,7 @@ def ingest(
     """
     assessed = checks.assess_messages(messages)
     winners = checks.latest_per_object(checks.valid_events(assessed)).withColumnRenamed("payload", "body")
-    # Used twice (for its days, then for the write); recomputed if a cached block is lost.
-    winners = winners.persist()
-    try:
-        merge_into_lake(spark, winners, lake_path)
-    finally:
-        winners.unpersist()
+    merge_into_lake(spark, winners, lake_path)
     rejected = quarantine_io.write_quarantine(
         checks.rejected_records(assessed), quarantine_path, now=now, batch_id=batch_id
     )

@@ -7,26 +7,40 @@ filters pushed to the scan, instead of parsing JSON on every read. Writes
 are rebalanced by partition, so files have a useful size instead of one
 object per event.
 
-Nothing stored is ever rewritten. Objects that arrive later are added in the
-same layout under ``_arrivals/objects``, and readers put the latest version of
-each object in the place of older ones. ``compact_lake`` folds the arrivals into
-the partitions of a new lake.
+Nothing stored is ever rewritten. What changes the lake later is added beside it:
+
+- ``_arrivals``: objects that arrived since, in the same layout. The latest
+  version of an object counts, wherever it is stored.
+- ``_replaced_days``: written days that were rebuilt, with the time. Objects stored
+  before it no longer count.
+- ``_erased_users``: user ids whose data must not be found any more.
+- ``_generations``: compacted copies. ``fold_arrivals`` writes one while messages
+  arrive, and readers then start from it.
+
+Arrivals are numbered by the generation that their writer saw. Readers take those
+of their own generation and of the one before, so what arrives during a compaction
+is never missed. Only days with arrivals are merged; all others are plain scans.
 """
 
 from __future__ import annotations
 
+import re
+from datetime import datetime, timezone
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel import schemas
-from cartwheel.functions.codec import one_line
-from cartwheel.sources.store import read_table
+from cartwheel.functions.codec import encode_utf8_base64, lower_ascii, one_line
+from cartwheel.sources.store import append_table, read_table
 
 FILE_SCHEMA = T.StructType(
     [T.StructField("body", T.StringType())]
     + [f for f in schemas.EVENT_SCHEMA.fields if f.name != "event_type"]
     + [T.StructField("stored_at", T.TimestampType()), T.StructField("publish_time", T.TimestampType())]
+    + [T.StructField("data", T.StringType())]
     + [T.StructField(name, T.StringType()) for name in schemas.PARTITION_KEYS]
 )
 
@@ -36,7 +50,14 @@ STORED_COLUMNS = ["body"] + schemas.EVENT_FIELDS + schemas.DATE_KEYS + ["stored_
 MAX_RECORDS_PER_FILE = 2_000_000
 
 
-ARRIVALS = "_arrivals/objects"
+ARRIVALS, REPLACED_DAYS, ERASED_USERS, GENERATIONS = "_arrivals", "_replaced_days", "_erased_users", "_generations"
+
+ARRIVAL_SCHEMA = T.StructType([*FILE_SCHEMA.fields, T.StructField("generation", T.IntegerType())])
+REPLACED_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in schemas.DATE_KEYS] + [T.StructField("replaced_at", T.TimestampType())])
+ERASED_SCHEMA = T.StructType([T.StructField("erased_id", T.StringType()), T.StructField("erased_at", T.TimestampType())])
+GENERATION_SCHEMA = T.StructType([T.StructField("generation", T.IntegerType()), T.StructField("folder", T.StringType())])
+
+_ARRIVAL_FOLDER = re.compile(r"/generation=(\d+)/.*/year=(\d{4})/month=(\d{2})/day=(\d{2})/")
 
 # Key of an event without an id: such events share one lake object per type and day.
 MISSING_ID_KEY = "unknown"
@@ -47,25 +68,62 @@ def object_key(event_id: Column) -> Column:
     return F.coalesce(event_id, F.lit(MISSING_ID_KEY))
 
 
-def read_objects(spark: SparkSession, path: str) -> DataFrame:
-    """The latest version of every lake object with all stored columns.
+def _generation(spark: SparkSession, path: str) -> tuple[int, str]:
+    """Number and folder of the lake's latest complete copy; the lake folder itself before any compaction."""
+    written = read_table(spark, f"{path}/{GENERATIONS}/written", GENERATION_SCHEMA)
+    latest = written.orderBy(F.desc("generation")).first() if written is not None else None
+    return (latest.generation, f"{path}/{GENERATIONS}/{latest.folder}") if latest else (0, path)
+
+
+def _on_days(days: set[tuple[str, str, str]]) -> Column:
+    """True for the written days (``year, month, day``); their folders are found without reading the others."""
+    return F.concat_ws("-", *schemas.DATE_KEYS).isin(["-".join(day) for day in sorted(days)])
+
+
+def _latest_versions(objects: DataFrame) -> DataFrame:
+    """One row per object key: the version published last, of equal times the one with the greater message text."""
+    sent = F.coalesce(F.col("data"), encode_utf8_base64(F.col("body")))
+    carried = ["stored_at", *[name for name in FILE_SCHEMA.fieldNames() if name not in ["publish_time", "stored_at", *schemas.PARTITION_KEYS]]]
+    version = F.struct("publish_time", sent.alias("_sent"), *carried)
+    latest = objects.groupBy(*schemas.PARTITION_KEYS, object_key(F.col("event_id")).alias("_key")).agg(F.max(version).alias("_latest"))
+    return latest.select(*schemas.PARTITION_KEYS, *[F.col(f"_latest.{name}").alias(name) for name in ["publish_time", *carried]])
+
+
+def _without_replaced(spark: SparkSession, path: str, objects: DataFrame) -> DataFrame:
+    """``objects`` without those that the rebuild of their day has replaced."""
+    replaced = read_table(spark, f"{path}/{REPLACED_DAYS}", REPLACED_SCHEMA)
+    if replaced is None:
+        return objects
+    rebuilt = replaced.groupBy(*schemas.DATE_KEYS).agg(F.max("replaced_at").alias("at")).collect()  # bounded by the calendar
+    for row in rebuilt:
+        objects = objects.where(~_on_days({(row.year, row.month, row.day)}) | (F.col("stored_at") >= F.lit(row["at"])))
+    return objects
+
 
-    Arrivals are reduced to one row per object first. Filters on the partition
-    columns reach the scans of both parts.
+def read_objects(spark: SparkSession, path: str, days: set[tuple[str, str, str]] | None = None) -> DataFrame:
+    """The latest version of every lake object with all stored columns, of all written days or of ``days``.
+
+    Objects of days without arrivals are scanned as they are. Filters on the
+    partition columns reach all scans.
     """
-    stored = spark.read.schema(FILE_SCHEMA).parquet(path)
-    arrivals = read_table(spark, f"{path}/{ARRIVALS}", FILE_SCHEMA)
-    if arrivals is None:
-        return stored
-    key = [*schemas.PARTITION_KEYS, "_key"]
-    columns = ["publish_time", "stored_at"]
-    columns += [name for name in FILE_SCHEMA.fieldNames() if name not in [*columns, *schemas.PARTITION_KEYS]]
-    latest = arrivals.groupBy(*schemas.PARTITION_KEYS, object_key(F.col("event_id")).alias("_key")).agg(
-        F.max(F.struct(*columns)).alias("_latest")
-    )
-    older = stored.withColumn("_key", object_key(F.col("event_id"))).join(latest.select(*key), key, "left_anti")
-    latest = latest.select(*[F.col(f"_latest.{name}").alias(name) for name in columns], *schemas.PARTITION_KEYS)
-    return older.select(*FILE_SCHEMA.fieldNames()).unionByName(latest)
+    generation, folder = _generation(spark, path)
+    stored = spark.read.schema(FILE_SCHEMA).parquet(folder)
+    arrivals = read_table(spark, f"{path}/{ARRIVALS}", ARRIVAL_SCHEMA)
+    places = [_ARRIVAL_FOLDER.search(file) for file in arrivals.inputFiles()] if arrivals is not None else []
+    busy = {place.groups()[1:] for place in places if place and int(place[1]) >= generation - 1}
+    if days is not None:
+        stored, busy = stored.where(_on_days(days)), busy & days
+    objects = _without_replaced(spark, path, stored)
+    if busy:
+        recent = arrivals.where((F.col("generation") >= generation - 1) & _on_days(busy)).drop("generation")
+        versions = stored.where(_on_days(busy)).unionByName(recent)
+        merged = _latest_versions(_without_replaced(spark, path, versions))
+        objects = objects.where(~_on_days(busy)).unionByName(merged)
+    erased = read_table(spark, f"{path}/{ERASED_USERS}", ERASED_SCHEMA)
+    if erased is not None:
+        published = F.coalesce("publish_time", "stored_at")
+        objects = objects.join(erased, (lower_ascii(F.col("user_id")) == F.col("erased_id")) & (published < F.col("erased_at")), "left_anti")
+    return objects
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -73,9 +131,9 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return read_objects(spark, path).select(*STORED_COLUMNS)
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """Lake rows: the thirteen event fields, ``year, month, day`` as text and ``stored_at``."""
-    return read_objects(spark, path).select(*schemas.LAKE_COLUMNS, "stored_at")
+def read_lake(spark: SparkSession, path: str, days: set[tuple[str, str, str]] | None = None) -> DataFrame:
+    """Lake rows: the thirteen event fields, ``year, month, day`` as text and ``stored_at``; of all written days or of ``days``."""
+    return read_objects(spark, path, days).select(*schemas.LAKE_COLUMNS, "stored_at")
 
 
 def read_bodies(spark: SparkSession, path: str) -> DataFrame:
@@ -102,17 +160,20 @@ def body_fields(body: Column) -> list[Column]:
     return [parsed.getField(name).alias(name) for name in _BODY_FIELDS]
 
 
-def write_lake(objects: DataFrame, path: str) -> None:
+def write_lake(objects: DataFrame, path: str, generation: int | None = None) -> None:
     """Add objects under their four partition keys; stored ones are not changed.
 
     ``objects`` holds ``body, event_type, year, month, day`` and optionally
     ``stored_at`` (the write time is used when absent), one row per object
     key. The event fields are taken from ``objects`` when it has them and
-    read from the body otherwise.
+    read from the body otherwise. The text of the message, ``data``, is stored
+    only where encoding the body does not give it again. ``generation`` is the
+    number under which arrivals are filed.
     """
     stored_at = F.col("stored_at") if "stored_at" in objects.columns else F.current_timestamp()
     body = one_line(F.col("body"))
     published = F.col("publish_time") if "publish_time" in objects.columns else F.lit(None)
+    sent = F.when(F.col("data") != encode_utf8_base64(body), F.col("data")) if "data" in objects.columns else F.lit(None)
     has_fields = all(name in objects.columns for name in _BODY_FIELDS)
     fields = [F.col(name) for name in _BODY_FIELDS] if has_fields else body_fields(body)
     rows = objects.select(
@@ -120,17 +181,56 @@ def write_lake(objects: DataFrame, path: str) -> None:
         *fields,
         stored_at.alias("stored_at"),
         published.cast("timestamp").alias("publish_time"),
+        sent.cast("string").alias("data"),
         *schemas.PARTITION_KEYS,
     )
+    keys = list(schemas.PARTITION_KEYS)
+    if generation is not None:
+        rows, keys = rows.withColumn("generation", F.lit(generation)), ["generation", *keys]
     (
         rows.hint("rebalance", *schemas.PARTITION_KEYS)
         .write.mode("append")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy(*schemas.PARTITION_KEYS)
+        .partitionBy(*keys)
         .parquet(path)
     )
 
 
+def add_arrivals(spark: SparkSession, objects: DataFrame, path: str) -> None:
+    """Add objects that arrived after the lake was written; readers take them in the place of older versions.
+
+    If the lake was compacted more than once while they were written, readers
+    have moved past their number, and they are written again under the new one.
+    """
+    generation = _generation(spark, path)[0]
+    while True:
+        write_lake(objects, f"{path}/{ARRIVALS}", generation)
+        latest = _generation(spark, path)[0]
+        if latest <= generation + 1:
+            return
+        generation = latest
+
+
+def replace_day(spark: SparkSession, objects: DataFrame, path: str, day: tuple[str, str, str]) -> None:
+    """Put ``objects`` in the place of everything that the lake holds for one written day.
+
+    The objects are added first, then the day's older ones stop counting. A run
+    that stops in between leaves the old day with the new versions, and can be repeated.
+    """
+    now = datetime.now(timezone.utc)
+    add_arrivals(spark, objects.where(_on_days({day})).withColumn("stored_at", F.lit(now)), path)
+    append_table(spark.createDataFrame([(*day, now)], REPLACED_SCHEMA).coalesce(1), f"{path}/{REPLACED_DAYS}")
+
+
+def erase_from_lake(spark: SparkSession, path: str, user_id: str) -> None:
+    """Hide every object of a user published up to now, also if it is delivered again.
+
+    The stored files are left behind by the next ``fold_arrivals`` or ``compact_lake``.
+    """
+    row = spark.createDataFrame([(user_id,)], "user_id string").select(lower_ascii(F.col("user_id")).alias("erased_id"), F.lit(datetime.now(timezone.utc)).alias("erased_at"))
+    append_table(row.coalesce(1), f"{path}/{ERASED_USERS}")
+
+
 def snapshot_objects(rows: DataFrame) -> DataFrame:
     """Lake objects for lake rows: each body is the JSON of the row's non-NULL event fields.
 
@@ -166,21 +266,36 @@ def adopt_json_lake(spark: SparkSession, source: str, target: str) -> DataFrame:
     return read_lake(spark, target)
 
 
-def compact_lake(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Rewrite a lake, arrivals included, into few large files per partition without changing any object.
-
-    The compacted copy is written to ``target`` in one job while ``source``
-    stays as it is, so a reader sees either the old files or the complete
-    new ones, never a partition half rewritten; switching readers to the
-    new folder completes the compaction. Every column, ``stored_at``
-    included, is carried over unchanged. Returns ``target`` read back.
-    """
-    stored = read_objects(spark, source)
+def _write_compacted(objects: DataFrame, target: str) -> None:
     (
-        stored.hint("rebalance", *schemas.PARTITION_KEYS)
+        objects.hint("rebalance", *schemas.PARTITION_KEYS)
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*schemas.PARTITION_KEYS)
         .parquet(target)
     )
+
+
+def fold_arrivals(spark: SparkSession, path: str) -> None:
+    """Compact the lake in its place, while messages may arrive and readers read.
+
+    The next generation is written in full and then announced, so readers see the
+    old files or all of the new ones. One compaction may run at a time. The files
+    of earlier generations are left to the storage's lifecycle rule.
+    """
+    generation = _generation(spark, path)[0]
+    folder = f"generation-{uuid4().hex[:12]}"
+    _write_compacted(read_objects(spark, path), f"{path}/{GENERATIONS}/{folder}")
+    row = spark.createDataFrame([(generation + 1, folder)], GENERATION_SCHEMA)
+    append_table(row.coalesce(1), f"{path}/{GENERATIONS}/written")
+
+
+def compact_lake(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Write a lake, arrivals included, as a new lake of few large files per partition, no object changed.
+
+    ``source`` stays as it is, and what arrives there from now on is not in
+    ``target``; use ``fold_arrivals`` for a lake that is in use. Every column,
+    ``stored_at`` included, is carried over. Returns ``target`` read back.
+    """
+    _write_compacted(read_objects(spark, source), target)
     return read_lake(spark, target)

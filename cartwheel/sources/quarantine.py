@@ -3,7 +3,11 @@
 Records go under ``year=/month=/day=`` folders of the processing date, one
 ``batch=`` folder per write. A write replaces only its own batch folder, so
 a retried write (a failed job run again, or a replayed stream micro-batch)
-never adds its records twice.
+never adds its records twice, also when it is retried on a later day: the
+batch then keeps the date of its first write.
+
+Stored records are not rewritten to erase a user's data. Digests of the payloads
+to hide are added under ``_erased``, and readers leave those records out.
 """
 
 from __future__ import annotations
@@ -15,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.functions.codec import lower_ascii
 from cartwheel.functions.timeparse import partition_date
+from cartwheel.sources.store import append_table, read_table
 
 STORE_SCHEMA = T.StructType(
     [
@@ -28,6 +34,9 @@ STORE_SCHEMA = T.StructType(
     ]
 )
 
+ERASED = "_erased"
+ERASED_SCHEMA = T.StructType([T.StructField("payload_digest", T.StringType())])
+
 RECORD_COLUMNS = ["error", "payload", "year", "month", "day"]
 
 
@@ -63,33 +72,53 @@ def write_quarantine(
     """
     if path is None:
         return None
+    spark = rejected.sparkSession
     moment = as_utc(now)
+    day = (f"{moment.year:04d}", f"{moment.month:02d}", f"{moment.day:02d}")
     batch = str(batch_id) if batch_id is not None else batch_label(moment)
-    records = rejected.select(
-        "error",
-        "payload",
-        F.lit(f"{moment.year:04d}").alias("year"),
-        F.lit(f"{moment.month:02d}").alias("month"),
-        F.lit(f"{moment.day:02d}").alias("day"),
-        F.lit(batch).alias("batch"),
-    )
+    if batch_id is not None:
+        day = _day_of_batch(spark, path, batch) or day
+    keys = dict(zip(("year", "month", "day", "batch"), (*day, batch), strict=True))
+    records = rejected.select("error", "payload", *[F.lit(value).alias(name) for name, value in keys.items()])
     (
         records.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month", "day", "batch")
+        .partitionBy(*keys)
         .json(path)
     )
-    return records.sparkSession.read.schema(STORE_SCHEMA).json(path).where(
-        (F.col("year") == f"{moment.year:04d}")
-        & (F.col("month") == f"{moment.month:02d}")
-        & (F.col("day") == f"{moment.day:02d}")
-        & (F.col("batch") == batch)
-    ).count()
+    written = spark.read.schema(STORE_SCHEMA).json(path)
+    for name, value in keys.items():
+        written = written.where(F.col(name) == value)
+    return written.count()
+
+
+def _day_of_batch(spark: SparkSession, path: str, batch: str) -> tuple[str, str, str] | None:
+    """The processing date under which a batch was written before, if it was."""
+    stored = _stored_records(spark, path)
+    first = stored.where(F.col("batch") == batch).select("year", "month", "day").first() if stored is not None else None
+    return tuple(first) if first else None
+
+
+def _stored_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """All records as stored, or None when there is no quarantine at ``path`` yet."""
+    return read_table(spark, path, STORE_SCHEMA, "json")
+
+
+def _payload_digest() -> F.Column:
+    return F.sha2("payload", 256)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Quarantine records ``error, payload, year, month, day`` (batch folders are merged)."""
-    return spark.read.schema(STORE_SCHEMA).json(path).select(*RECORD_COLUMNS)
+    records = spark.read.schema(STORE_SCHEMA).json(path).select(*RECORD_COLUMNS)
+    erased = read_table(spark, f"{path}/{ERASED}", ERASED_SCHEMA)
+    return records if erased is None else records.join(erased, _payload_digest() == F.col("payload_digest"), "left_anti")
+
+
+def erase_from_quarantine(spark: SparkSession, path: str, user_id: str) -> None:
+    """Hide every record whose payload contains the user id in any letter case, malformed payloads included."""
+    found = read_quarantine(spark, path).where(lower_ascii(F.col("payload")).contains(lower_ascii(F.lit(user_id))))
+    append_table(found.select(_payload_digest().alias("payload_digest")).distinct(), f"{path}/{ERASED}")
 
 
 def retention_cutoff(now: datetime | str | None, days: int) -> datetime:

@@ -45,10 +45,10 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame | None:
     """The stored table at ``path``, or None when nothing is stored there."""
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -3,8 +3,9 @@
 Each micro-batch runs the batch ingestion job. Validation is stateless and
 the lake is the only state: a new event replaces its stored object, so a
 redelivered message or a replayed micro-batch leaves the lake as it was,
-and quarantine records are written under the micro-batch id, so a retried
-batch writes them once. There is no watermark; events of any age are
+and quarantine records are written under the names of the stream and of its
+micro-batch, so a retried batch writes them once and streams that share a
+quarantine keep out of each other's way. There is no watermark; events of any age are
 accepted. The checkpoint records which input files each batch covered, so
 a restart resumes where the last committed batch ended.
 """
@@ -20,6 +21,12 @@ from cartwheel.plans.ingestion import ingest
 from cartwheel.sources.messages import read_messages
 
 
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """Name of a micro-batch that no other stream uses; a restart from the same checkpoint gives it again."""
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"stream-{stream}-{batch_id}"
+
+
 def ingest_stream(
     spark: SparkSession,
     source: str,
@@ -40,7 +47,7 @@ def ingest_stream(
     messages = read_messages(spark, source, streaming=True, fmt=fmt, files_per_batch=files_per_batch)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest(batch.sparkSession, batch, lake_path, quarantine_path, now=now, batch_id=f"stream-{batch_id}")
+        ingest(batch.sparkSession, batch, lake_path, quarantine_path, now=now, batch_id=batch_name(batch, batch_id))
 
     writer = messages.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
