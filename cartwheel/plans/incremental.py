@@ -16,15 +16,15 @@ so a stored lake is pruned to the partitions a refresh needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
-from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.functions.timeparse import partition_date
+from cartwheel.functions.timeparse import partition_date, utc_date
 from cartwheel.operators import facts
 from cartwheel.operators.staging import stage_events
 from cartwheel.session import scratch_dir
@@ -127,22 +127,59 @@ def refresh_fact(
         if strategy == APPEND:
             store.append_table(built, path, [spec.date_column])
         else:
-            _replace_days(spark, spec, built, path, target, start)
+            _replace_days(spark, spec, built, path, target.where(F.col(spec.date_column) >= F.lit(start)))
     else:
         _refresh_sales(spark, spec, lake, path, target, mark, strategy, lookback_days)
     return store.read_table(spark, path, spec.schema)
 
 
-def _replace_days(spark: SparkSession, spec: FactSpec, built: DataFrame, path: str, target: DataFrame, start: date) -> None:
-    """Put ``built`` in the place of all stored days from ``start`` on; days without rows any more get an empty file."""
+def _replace_days(spark: SparkSession, spec: FactSpec, built: DataFrame, path: str, outdated: DataFrame) -> None:
+    """Put ``built`` in the place of all days with ``outdated`` rows; days without rows any more get an empty file."""
     column = spec.date_column
     staged_path = scratch_dir(spark, f"{spec.name}-days")
     built.write.parquet(staged_path)
     staged = spark.read.schema(spec.schema).parquet(staged_path)
-    emptied = target.where(F.col(column) >= F.lit(start)).select(column).distinct().subtract(staged.select(column)).collect()
+    emptied = outdated.select(column).distinct().subtract(staged.select(column)).collect()
     store.replace_partitions(staged, path, [column])
     for (day,) in emptied:
-        staged.limit(0).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={day.isoformat()}")
+        folder = day.isoformat() if day else "__HIVE_DEFAULT_PARTITION__"
+        staged.limit(0).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={folder}")
+
+
+def on_dates(column: Column, days: Collection[date | None]) -> Column:
+    """True where ``column`` is one of ``days``, of which None stands for NULL."""
+    known = column.isin([day for day in days if day])
+    return F.coalesce(known, F.lit(None in days))
+
+
+def fact_date(spec: FactSpec) -> Column:
+    """The UTC date that a fact's row belongs to."""
+    return F.col(spec.date_column) if spec.date_column else utc_date(F.col(spec.time_column))
+
+
+def refresh_days(spark: SparkSession, lake: DataFrame, warehouse: str, days: Collection[date | None]) -> None:
+    """Bring all stored facts under ``warehouse`` in line with ``lake`` for the given UTC dates, however old.
+
+    ``days`` is bounded by the calendar. Only written days next to them are read,
+    unless events without a usable time are among them. Other days' rows stay as
+    they are; sales are not stored by day, so that table is written anew.
+    """
+    if not days:
+        return
+    if None not in days:
+        near = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
+        lake = lake.where(partition_date(F.col("year"), F.col("month"), F.col("day")).isin(sorted(near)))
+    events = stage_events(lake).where(on_dates(F.col("date_key"), days))
+    for spec in FACTS.values():
+        path = f"{warehouse}/{spec.name}"
+        target = store.read_table(spark, path, spec.schema)
+        affected = on_dates(fact_date(spec), days)
+        if spec.date_column:
+            _replace_days(spark, spec, spec.build(events), path, target.where(affected))
+            continue
+        staged_path = scratch_dir(spark, f"{spec.name}-restated")
+        target.where(~affected).unionByName(spec.build(events)).write.parquet(staged_path)
+        store.write_table(spark.read.schema(spec.schema).parquet(staged_path), path)
 
 
 def append_missing_sales(rows: DataFrame, path: str, target: DataFrame | None, since) -> None:

@@ -74,16 +74,27 @@ def write_new_lake(spark: SparkSession, messages: DataFrame, lake_path: str) ->
     return lake_io.read_bodies(spark, lake_path)
 
 
+def recovered_objects(records: DataFrame) -> DataFrame:
+    """The lake objects that quarantined events would have become, one per key, without a publish time.
+
+    Of several records with one key the latest counts: the one with the greatest
+    object name, whose prefix is the processing time.
+    """
+    ordered = checks.replay_quarantine(records).withColumn("publish_time", F.col("object_name")).withColumn("data", F.col("payload"))
+    winners = checks.latest_per_object(ordered.withColumn("message_id", F.lit(None).cast("long")))
+    return winners.drop("publish_time", "data", "message_id").withColumnRenamed("payload", "body")
+
+
+def store_recovered(spark: SparkSession, objects: DataFrame, lake_path: str) -> None:
+    """Put recovered objects into the lake, in the place of all versions up to now."""
+    no_text = F.lit(None).cast("string")
+    merge_into_lake(spark, objects.withColumn("publish_time", F.current_timestamp()).withColumn("data", no_text), lake_path)
+
+
 def recover_quarantine(spark: SparkSession, records: DataFrame, lake_path: str) -> DataFrame:
     """Store quarantined events that pass validation today in the lake; returns those records.
 
-    Per lake object key the latest quarantine record (greatest object name,
-    whose prefix is the processing time) wins and replaces a stored object.
-    Records that still fail stay where they are.
+    Each replaces a stored object with its key. Records that still fail stay where they are.
     """
-    recovered = checks.replay_quarantine(records)
-    ordered = recovered.withColumn("publish_time", F.col("object_name")).withColumn("data", F.col("payload"))
-    ordered = ordered.withColumn("message_id", F.lit(None).cast("long"))
-    winners = checks.latest_per_object(ordered).withColumnRenamed("payload", "body")
-    merge_into_lake(spark, winners.withColumn("publish_time", F.current_timestamp()), lake_path)
+    store_recovered(spark, recovered_objects(records), lake_path)
     return checks.recovered_events(records)
