@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from cartwheel import schemas
 from cartwheel.functions.codec import encode_utf8_base64, lower_ascii, one_line
-from cartwheel.sources.store import append_table, read_table
+from cartwheel.sources.store import add_rows, own_folder, read_table
 
 FILE_SCHEMA = T.StructType(
     [T.StructField("body", T.StringType())]
@@ -160,15 +160,14 @@ def body_fields(body: Column) -> list[Column]:
     return [parsed.getField(name).alias(name) for name in _BODY_FIELDS]
 
 
-def write_lake(objects: DataFrame, path: str, generation: int | None = None) -> None:
+def write_lake(objects: DataFrame, path: str) -> None:
     """Add objects under their four partition keys; stored ones are not changed.
 
     ``objects`` holds ``body, event_type, year, month, day`` and optionally
     ``stored_at`` (the write time is used when absent), one row per object
     key. The event fields are taken from ``objects`` when it has them and
     read from the body otherwise. The text of the message, ``data``, is stored
-    only where encoding the body does not give it again. ``generation`` is the
-    number under which arrivals are filed.
+    only where encoding the body does not give it again.
     """
     stored_at = F.col("stored_at") if "stored_at" in objects.columns else F.current_timestamp()
     body = one_line(F.col("body"))
@@ -184,14 +183,11 @@ def write_lake(objects: DataFrame, path: str, generation: int | None = None) ->
         sent.cast("string").alias("data"),
         *schemas.PARTITION_KEYS,
     )
-    keys = list(schemas.PARTITION_KEYS)
-    if generation is not None:
-        rows, keys = rows.withColumn("generation", F.lit(generation)), ["generation", *keys]
     (
         rows.hint("rebalance", *schemas.PARTITION_KEYS)
         .write.mode("append")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy(*keys)
+        .partitionBy(*schemas.PARTITION_KEYS)
         .parquet(path)
     )
 
@@ -204,7 +200,7 @@ def add_arrivals(spark: SparkSession, objects: DataFrame, path: str) -> None:
     """
     generation = _generation(spark, path)[0]
     while True:
-        write_lake(objects, f"{path}/{ARRIVALS}", generation)
+        write_lake(objects, own_folder(f"{path}/{ARRIVALS}/generation={generation}"))
         latest = _generation(spark, path)[0]
         if latest <= generation + 1:
             return
@@ -219,7 +215,7 @@ def replace_day(spark: SparkSession, objects: DataFrame, path: str, day: tuple[s
     """
     now = datetime.now(timezone.utc)
     add_arrivals(spark, objects.where(_on_days({day})).withColumn("stored_at", F.lit(now)), path)
-    append_table(spark.createDataFrame([(*day, now)], REPLACED_SCHEMA).coalesce(1), f"{path}/{REPLACED_DAYS}")
+    add_rows(spark.createDataFrame([(*day, now)], REPLACED_SCHEMA), f"{path}/{REPLACED_DAYS}")
 
 
 def erase_from_lake(spark: SparkSession, path: str, user_id: str) -> None:
@@ -228,7 +224,7 @@ def erase_from_lake(spark: SparkSession, path: str, user_id: str) -> None:
     The stored files are left behind by the next ``fold_arrivals`` or ``compact_lake``.
     """
     row = spark.createDataFrame([(user_id,)], "user_id string").select(lower_ascii(F.col("user_id")).alias("erased_id"), F.lit(datetime.now(timezone.utc)).alias("erased_at"))
-    append_table(row.coalesce(1), f"{path}/{ERASED_USERS}")
+    add_rows(row, f"{path}/{ERASED_USERS}")
 
 
 def snapshot_objects(rows: DataFrame) -> DataFrame:
@@ -287,7 +283,7 @@ def fold_arrivals(spark: SparkSession, path: str) -> None:
     folder = f"generation-{uuid4().hex[:12]}"
     _write_compacted(read_objects(spark, path), f"{path}/{GENERATIONS}/{folder}")
     row = spark.createDataFrame([(generation + 1, folder)], GENERATION_SCHEMA)
-    append_table(row.coalesce(1), f"{path}/{GENERATIONS}/written")
+    add_rows(row, f"{path}/{GENERATIONS}/written")
 
 
 def compact_lake(spark: SparkSession, source: str, target: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.codec import lower_ascii
 from cartwheel.functions.timeparse import partition_date
-from cartwheel.sources.store import append_table, read_table
+from cartwheel.sources.store import add_rows, read_table
 
 STORE_SCHEMA = T.StructType(
     [
@@ -118,7 +118,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def erase_from_quarantine(spark: SparkSession, path: str, user_id: str) -> None:
     """Hide every record whose payload contains the user id in any letter case, malformed payloads included."""
     found = read_quarantine(spark, path).where(lower_ascii(F.col("payload")).contains(lower_ascii(F.lit(user_id))))
-    append_table(found.select(_payload_digest().alias("payload_digest")).distinct(), f"{path}/{ERASED}")
+    add_rows(found.select(_payload_digest().alias("payload_digest")).distinct(), f"{path}/{ERASED}")
 
 
 def retention_cutoff(now: datetime | str | None, days: int) -> datetime:

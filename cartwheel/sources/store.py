@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,6 +32,20 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def own_folder(path: str) -> str:
+    """A new folder below ``path`` for one write, read together with all others as one table.
+
+    Writers that append to one folder at the same time remove each other's
+    temporary files; with a folder of its own each is safe.
+    """
+    return f"{path}/write={uuid4().hex}"
+
+
+def add_rows(df: DataFrame, path: str) -> None:
+    """Add a few rows to a table that other jobs may add to at the same time."""
+    df.coalesce(1).write.parquet(own_folder(path))
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df``; every other partition stays as stored.
 

@@ -1,11 +1,11 @@
 """Fact tables kept up to date while lake rows stream in.
 
-The sales table is a plain projection of purchases; each micro-batch appends
-the sales that the table does not hold yet, so a retried batch adds none twice. Campaign reach needs distinct
-counts, which a streaming aggregation cannot keep; instead each micro-batch
-stores its staged clicks under a folder named by the batch id (a retried
-batch overwrites its own folder) and then recomputes, from all stored
-clicks, only the day partitions that the batch touched and swaps them in.
+The sales table is a plain projection of purchases. Each micro-batch has a folder
+of its own in it, named by the stream and the batch, so a retried batch replaces
+its own rows and every purchase counts once, however alike two are. Campaign reach
+needs distinct counts, which a streaming aggregation cannot keep; instead each
+micro-batch stores its staged clicks in such a folder and then recomputes, from all
+stored clicks, only the day partitions that the batch touched and swaps them in.
 Late clicks of any age therefore update their day, and the work per batch
 grows with the days it touches, not with the history.
 """
@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators import facts
 from cartwheel.operators.staging import stage_events
-from cartwheel.plans.incremental import append_missing_sales
 from cartwheel.sources import store
+from cartwheel.streaming.ingest import batch_name
 
 CLICK_COLUMNS = ["event_type", "event_id", "user_id", "date_key", "location", "ad_source", "campaign_id"]
 
@@ -27,13 +27,14 @@ CLICK_COLUMNS = ["event_type", "event_id", "user_id", "date_key", "location", "a
 def stream_sales_transactions(
     lake_stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append one sales row per streamed purchase to the table at ``table_path``."""
+    """Append one sales row per streamed purchase to the table at ``table_path``.
+
+    The table belongs to streams; ``refresh_fact`` keeps one of its own.
+    """
     sales = facts.fct_sales_transactions(stage_events(lake_stream, ["purchase"]))
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        since = batch.agg(F.min("transaction_time")).first()[0]
-        target = store.read_table(batch.sparkSession, table_path, facts.SALES_TRANSACTIONS_SCHEMA)
-        append_missing_sales(batch, table_path, target, since)
+        store.replace_partitions(batch.withColumn("batch", F.lit(batch_name(batch, batch_id))), table_path, ["batch"])
 
     writer = sales.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -56,7 +57,8 @@ def stream_ad_campaigns(
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         spark: SparkSession = batch.sparkSession
-        staged = batch.withColumn("batch", F.lit(str(batch_id)))
+        name = batch_name(batch, batch_id)
+        staged = batch.withColumn("batch", F.lit(name))
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -65,7 +67,7 @@ def stream_ad_campaigns(
         )
         stored = spark.read.schema(staged.schema).parquet(clicks_path)
         # The calendar bounds the days; as literals they prune the scan. NULL dates form their own partition.
-        days = [row[0] for row in stored.where(F.col("batch") == str(batch_id)).select("date_key").distinct().collect()]
+        days = [row[0] for row in stored.where(F.col("batch") == name).select("date_key").distinct().collect()]
         touched = stored.where(F.col("date_key").isin([d for d in days if d]) | (F.col("date_key").isNull() & F.lit(None in days)))
         store.replace_partitions(facts.fct_ad_campaigns(touched), table_path, ["click_date"])
 

@@ -57,6 +57,31 @@ def test_stream_sales_and_campaigns_equal_batch(spark, workdir):
         stream = spark.readStream.schema(schemas.LAKE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
         stream_ad_campaigns(stream, campaigns, clicks, f"{workdir}/ck-campaigns").awaitTermination()
     events = stage_events(lake_rows(spark, GOLDEN + ARRIVALS))
-    assert rows(spark.read.schema(facts.SALES_TRANSACTIONS_SCHEMA).parquet(sales)) == rows(facts.fct_sales_transactions(events))
+    assert rows(store.read_table(spark, sales, facts.SALES_TRANSACTIONS_SCHEMA)) == rows(facts.fct_sales_transactions(events))
     stored = store.read_table(spark, campaigns, facts.AD_CAMPAIGNS_SCHEMA)
     assert rows(stored) == rows(facts.fct_ad_campaigns(events))
+
+
+def test_alike_purchases_of_two_batches_both_count(spark, workdir):
+    source, sales = f"{workdir}/lake-stream", f"{workdir}/sales"
+    for day in (19, 20):  # one id and instant, stored under two written days
+        time = {19: "01-19T23:30:00-02:00", 20: "01-20T01:30:00Z"}[day]
+        lake_rows(spark, [dict(GOLDEN[4], timestamp=f"2026-{time}")]).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(schemas.LAKE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    stream_sales_transactions(stream, sales, f"{workdir}/ck").awaitTermination()
+    assert store.read_table(spark, sales, facts.SALES_TRANSACTIONS_SCHEMA).count() == 2
+
+
+def test_streams_share_a_quarantine(spark, workdir):
+    lake, failed = f"{workdir}/lake", f"{workdir}/failed"
+    for stream in ("a", "b"):
+        message_rows(spark, [f"{{bad {stream}"]).write.parquet(f"{workdir}/{stream}")
+        ingest_stream(spark, f"{workdir}/{stream}", lake, failed, f"{workdir}/ck-{stream}").awaitTermination()
+    assert {r.payload for r in quarantine.read_quarantine(spark, failed).collect()} == {"{bad a", "{bad b"}
+
+
+def test_retry_after_midnight_keeps_the_first_date(spark, workdir):
+    rejected = spark.createDataFrame([("e", "p")], "error string, payload string")
+    for now in ("2026-05-08T23:59:00", "2026-05-09T00:01:00"):
+        quarantine.write_quarantine(rejected, f"{workdir}/failed", now=now, batch_id="stream-x-1")
+    assert [r.day for r in quarantine.read_quarantine(spark, f"{workdir}/failed").collect()] == ["08"]
