@@ -9,9 +9,11 @@ session's checkpoint location and return what they read back.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import enrich, facts, ingest, monitoring, quality, reports, staging
+from cartwheel.operators import enrich, facts, ingest, journeys, monitoring, quality, reach, reports, staging
 from cartwheel.plans.incremental import FACTS
 from cartwheel.plans.ingestion import recover_quarantine, write_new_lake
 from cartwheel.plans.refresh import require_quality
@@ -191,6 +193,28 @@ def campaign_attribution(spark: SparkSession, root: str) -> DataFrame:
     return reports.campaign_attribution(_events(spark, root))
 
 
+# Range of days for which campaign reach is asked when none is given.
+DEFAULT_REACH_DAYS = (date(2026, 4, 1), date(2026, 4, 30))
+
+
+def campaign_reach(
+    spark: SparkSession, root: str, first_day: date = DEFAULT_REACH_DAYS[0], last_day: date = DEFAULT_REACH_DAYS[1]
+) -> DataFrame:
+    """Users reached per campaign over a range of days, answered from stored daily summaries."""
+    daily = reach.daily_reach(staging.stg_ad_clicks(_lake(spark, root)))
+    path = scratch_dir(spark, "daily-reach")
+    store.write_table(daily, path, ["date_key"])
+    return reach.reach_between(store.read_table(spark, path, daily.schema), first_day, last_day)
+
+
+def ordered_purchase_paths(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.ordered_purchase_paths(_events(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.products_bought_together(_events(spark, root))
+
+
 def dim_users(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, facts.dim_users(_events(spark, root)), "dim_users")
 

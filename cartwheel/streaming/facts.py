@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwheel.operators import facts
+from cartwheel.operators import facts, journeys
 from cartwheel.operators.staging import stage_events
 from cartwheel.sources import store
 from cartwheel.streaming.ingest import batch_name
@@ -74,3 +74,32 @@ def stream_ad_campaigns(
     writer = clicks.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def stream_visits(
+    lake_stream: DataFrame,
+    pieces_path: str,
+    checkpoint: str,
+    gap_minutes: int = journeys.DEFAULT_GAP_MINUTES,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Follow shoppers' visits: each micro-batch adds the pieces of visits that its events make up.
+
+    ``read_visits`` joins them. A late event can lengthen a visit that had ended, or
+    join two, so pieces are kept rather than finished visits, and nothing stored is
+    read or rewritten when events arrive. A retried batch replaces its own pieces.
+    """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        pieces = journeys.visit_pieces(batch, gap_minutes).withColumn("batch", F.lit(batch_name(batch, batch_id)))
+        store.replace_partitions(pieces, pieces_path, ["batch"])
+
+    events = stage_events(lake_stream).select("event_type", "user_id", "occurred_at", "price")
+    writer = events.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_visits(spark: SparkSession, pieces_path: str, gap_minutes: int = journeys.DEFAULT_GAP_MINUTES) -> DataFrame:
+    """All visits as of the last finished micro-batch; ``gap_minutes`` is that of the stream."""
+    return journeys.join_visits(spark.read.parquet(pieces_path), gap_minutes)
