@@ -78,7 +78,7 @@ def backfill_day(spark: SparkSession, messages: DataFrame, lake_path: str, day:
     """
     written = (f"{day.year:04d}", f"{day.month:02d}", f"{day.day:02d}")
     valid = checks.valid_events(checks.assess_messages(messages))
-    of_day = valid.where((F.col("year") == written[0]) & (F.col("month") == written[1]) & (F.col("day") == written[2]))
+    of_day = valid.where(F.substring("timestamp", 1, len("2026-01-19")) == "-".join(written))
     objects = checks.latest_per_object(of_day).withColumnRenamed("payload", "body")
     lake_io.replace_day(spark, objects, lake_path, written)
 
