@@ -14,8 +14,8 @@ documents is spread over as many tasks as the rest. One row per source passes
 through a single task to rank and fill the targets.
 
 Texts are never cut: a pass over a document belongs to the mix if its middle
-word comes before the target. A null text has no words; a null source is a source
-of its own, the last. Rows that repeat an id and text are separate rows of
+word comes before the target. A null text has no words, and nothing is taken from a
+source without words; a null source is a source of its own, the last. Rows that repeat an id and text are separate rows of
 their source. An empty table gives an empty result.
 """
 
@@ -105,10 +105,10 @@ def plan_mix(spark: SparkSession, docs: DataFrame, plan: MixPlan = MixPlan()) ->
     middle = F.col("before") + F.sum("size").over(in_block) - F.col("size") / 2
     rows = sized.join(blocks, same_block).withColumn("middle", middle)
     moments = F.array(
-        *[_moment((F.col("middle") + k * F.col("source_size")) / F.col("target"), len(plan.phases[0])) for k in range(plan.passes)]
+        *[_moment(F.try_divide(F.col("middle") + k * F.col("source_size"), F.col("target")), len(plan.phases[0])) for k in range(plan.passes)]
     )
-    taken = F.ceil((F.col("target") - F.col("middle")) / F.col("source_size"))
-    passes = F.coalesce(F.greatest(F.lit(0), F.least(F.lit(plan.passes), taken)), F.lit(0)).cast("int")
+    taken = F.coalesce(F.ceil(F.try_divide(F.col("target") - F.col("middle"), F.col("source_size"))), F.lit(0))
+    passes = F.greatest(F.lit(0), F.least(F.lit(plan.passes), taken)).cast("int")
     left_out = 2 + F.pmod("draw", F.lit(1 << 20)) / (1 << 20)  # after the mix, spread evenly
     return (
         rows.withColumn("moments", F.slice(moments, 1, passes))
