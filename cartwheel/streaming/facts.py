@@ -1,10 +1,11 @@
 """Fact tables kept up to date while lake rows stream in.
 
-The sales table is a plain projection of purchases. Each micro-batch has a folder
-of its own in it, named by the stream and the batch, so a retried batch replaces
-its own rows and every purchase counts once, however alike two are. Campaign reach
-needs distinct counts, which a streaming aggregation cannot keep; instead each
-micro-batch stores its staged clicks in such a folder and then recomputes, from all
+The sales table is a plain projection of purchases. Each row names the stream and
+the micro-batch that added it. A batch leaves out what other writers have stored
+and, when it is retried, what it has stored itself; so no sale is added twice, and
+purchases of one stream all count, however alike they are. Campaign reach needs
+distinct counts, which a streaming aggregation cannot keep; instead each
+micro-batch stores its staged clicks in a folder of its own and then recomputes, from all
 stored clicks, only the day partitions that the batch touched and swaps them in.
 Late clicks of any age therefore update their day, and the work per batch
 grows with the days it touches, not with the history.
@@ -14,27 +15,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators import facts, journeys
 from cartwheel.operators.staging import stage_events
+from cartwheel.plans.incremental import append_missing_sales
 from cartwheel.sources import store
 from cartwheel.streaming.ingest import batch_name
 
+STREAMED_SALES_SCHEMA = T.StructType([*facts.SALES_TRANSACTIONS_SCHEMA.fields, T.StructField("batch", T.StringType())])
+
 CLICK_COLUMNS = ["event_type", "event_id", "user_id", "date_key", "location", "ad_source", "campaign_id"]
 
 
 def stream_sales_transactions(
     lake_stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append one sales row per streamed purchase to the table at ``table_path``.
-
-    The table belongs to streams; ``refresh_fact`` keeps one of its own.
-    """
+    """Append one sales row per streamed purchase to the table at ``table_path``, which ``refresh_fact`` may have built."""
     sales = facts.fct_sales_transactions(stage_events(lake_stream, ["purchase"]))
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        store.replace_partitions(batch.withColumn("batch", F.lit(batch_name(batch, batch_id))), table_path, ["batch"])
+        name = batch_name(batch, batch_id)
+        rows = batch.withColumn("batch", F.lit(name))
+        since = batch.agg(F.min("transaction_time")).first()[0]
+        target = store.read_table(batch.sparkSession, table_path, STREAMED_SALES_SCHEMA)
+        others = None
+        if target is not None:
+            rows = rows.exceptAll(target.where(F.col("batch") == name))
+            own = F.col("batch").startswith(name.removesuffix(str(batch_id)))
+            others = target.where(~F.coalesce(own, F.lit(False)))
+        append_missing_sales(rows, table_path, others, since)
 
     writer = sales.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
