@@ -13,12 +13,14 @@ third of the corpus reaches its partition as a few rows.
 
 A null text counts as empty, and empty texts are equal to each other. Rows that
 repeat a document id and text stand for the same document and get the same
-verdict. A null id never wins over another id; a group without ids stays whole.
-An empty table gives an empty result.
+verdict; of those that stay, ``drop_copies`` returns one row. A null id never wins
+over another id; a group without ids is treated like rows with the same id. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -27,12 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.cuckoo import CuckooFilter, FilterFull
-from cartwheel.llm.text import drop_marked, store, text_key, whole_text
+from cartwheel.llm.text import drop_marked, merge_repeats, store, text_key, whole_text
 
 INDEX_COLUMNS = "digest binary, keep_id bigint, group_size bigint"
 _CHANGE = "digest binary, keep_id bigint, group_size bigint, step int"
 STORED, WITHDRAWN, ADDED = 0, 1, 2
 BATCH = 50_000
+DIGESTS_PER_PARTITION = 500_000  # about 150 MB of a worker's memory
 
 
 class DigestIndex:
@@ -139,7 +142,7 @@ def update_index(index: DataFrame | None, added: DataFrame | None = None, withdr
     """The index after withdrawing texts (``digest``) and adding documents (``doc_id, digest``).
 
     Withdrawals come first, so a text that is withdrawn and added again is live
-    with its new copies alone.
+    with its new copies alone. The number of partitions follows the number of rows.
     """
     parts = []
     if index is not None:
@@ -150,10 +153,12 @@ def update_index(index: DataFrame | None, added: DataFrame | None = None, withdr
     if added is not None:
         copies = added.select("doc_id", "digest").mapInArrow(_combine_copies, INDEX_COLUMNS)
         parts.append(copies.withColumn("step", F.lit(ADDED)))
+    rows = sum(table.count() for table in (index, added) if table is not None)
     changes = parts[0]
+    least = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for part in parts[1:]:
         changes = changes.union(part)
-    changes = changes.repartition("digest")
+    changes = changes.repartition(max(least, math.ceil(rows / DIGESTS_PER_PARTITION)), "digest")
     if len(parts) > 1:
         changes = changes.sortWithinPartitions("step")
     return changes.mapInArrow(_apply_changes, INDEX_COLUMNS)
@@ -169,6 +174,8 @@ def find_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text no row with a larger id repeats, all columns unchanged."""
-    dropped = find_copies(spark, docs).where(~F.col("kept")).select("doc_id", "text_key")
-    return drop_marked(docs, store(spark, dropped, "repeated-texts"))
+    """One row of ``docs`` for each text, that with the largest id, all columns unchanged."""
+    copies = store(spark, find_copies(spark, docs).where("group_size > 1").select("doc_id", "text_key", "kept"), "repeated-texts")
+    left = drop_marked(docs, copies.where(~F.col("kept")).select("doc_id", "text_key"))
+    repeated = copies.where("kept").groupBy("doc_id", "text_key").count().where("count > 1").select("doc_id", "text_key")
+    return left if repeated.isEmpty() else merge_repeats(left, store(spark, repeated, "repeated-rows"))

@@ -15,8 +15,10 @@ through a single task to rank and fill the targets.
 
 Texts are never cut: a pass over a document belongs to the mix if its middle
 word comes before the target. A null text has no words, and nothing is taken from a
-source without words; a null source is a source of its own, the last. Rows that repeat an id and text are separate rows of
-their source. An empty table gives an empty result.
+source without words; a null source is a source of its own, the last. Rows that
+repeat an id and text are planned one by one; the mix then holds as many rows as
+planned for all of them, with the other columns of one. An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm.text import store, text_key, whole_text, word_count
+from cartwheel.llm.text import merge_repeats, store, text_key, whole_text, word_count
 
 BLOCKS = 4096
 
@@ -120,7 +122,10 @@ def plan_mix(spark: SparkSession, docs: DataFrame, plan: MixPlan = MixPlan()) ->
 
 def mix(spark: SparkSession, docs: DataFrame, plan: MixPlan = MixPlan()) -> DataFrame:
     """The mix itself: a row of ``docs`` for each pass over it, all columns unchanged, in training order."""
-    passes = plan_mix(spark, docs, plan).select("doc_id", "text_key", F.explode("moments").alias("moment"))
-    passes = store(spark, passes, "mix-passes")
+    planned = store(spark, plan_mix(spark, docs, plan).select("doc_id", "text_key", "moments"), "mix-passes")
+    repeated = planned.groupBy("doc_id", "text_key").count().where("count > 1").select("doc_id", "text_key")
+    if not repeated.isEmpty():
+        docs = merge_repeats(docs, store(spark, repeated, "repeated-rows"))
+    passes = planned.select("doc_id", "text_key", F.explode("moments").alias("moment"))
     same_row = docs["doc_id"].eqNullSafe(passes["doc_id"]) & (text_key(whole_text(docs["text"])) == passes["text_key"])
     return docs.join(passes, same_row).orderBy(passes["moment"]).select(*[docs[c] for c in docs.columns])

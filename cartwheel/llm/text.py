@@ -61,3 +61,15 @@ def drop_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:
     same_id = docs["doc_id"].eqNullSafe(marks["doc_id"])
     same_text = text_key(whole_text(docs["text"])) == marks["text_key"]
     return docs.join(marks, same_id & same_text, "left_anti")
+
+
+def merge_repeats(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``docs`` with a single row for each id and text that ``repeated`` (``doc_id, text_key``) names.
+
+    All columns pass through; where repeated rows differ in the others, those of one of them stay.
+    """
+    same_id = docs["doc_id"].eqNullSafe(repeated["doc_id"])
+    same_text = text_key(whole_text(docs["text"])) == repeated["text_key"]
+    rows = docs.join(repeated, same_id & same_text, "left_semi").select(F.struct(*docs.columns).alias("row"))
+    single = rows.groupBy("row.doc_id", text_key(whole_text("row.text"))).agg(F.first("row").alias("row"))
+    return drop_marked(docs, repeated).union(single.select("row.*"))

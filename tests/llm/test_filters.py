@@ -66,7 +66,7 @@ def test_largest_id_of_equal_texts_stays(spark, odd_docs):
     assert {(1, 2, 3, False), (2, 2, 3, True), (3, 4, 2, False), (4, 4, 2, True), (None, None, 1, True)} <= rows
     left = exact_dedup.drop_copies(spark, odd_docs)
     assert left.columns == odd_docs.columns
-    assert Counter(r.doc_id for r in left.collect()) == Counter([2, 2, 4, 5, 6, None])
+    assert Counter(r.doc_id for r in left.collect()) == Counter([2, 4, 5, 6, None])
 
 
 def test_withdrawn_text_can_come_back(spark):
