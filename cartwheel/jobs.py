@@ -9,11 +9,12 @@ session's checkpoint location and return what they read back.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import enrich, facts, ingest, journeys, monitoring, quality, reach, reports, staging
+from cartwheel.operators import enrich, facts, ingest, journeys, monitoring, products, quality, reach, reports, staging, tracing
+from cartwheel.plans import shoppers, visit_scores
 from cartwheel.plans.incremental import FACTS
 from cartwheel.plans.ingestion import recover_quarantine, write_new_lake
 from cartwheel.plans.refresh import require_quality
@@ -219,6 +220,31 @@ def dim_users(spark: SparkSession, root: str) -> DataFrame:
     return _stored(spark, facts.dim_users(_events(spark, root)), "dim_users")
 
 
+def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, products.dim_products(_events(spark, root), tables.product_catalog(spark, root)), "dim_products")
+
+
+def dashboard_sales(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, reports.dashboard_sales(facts.fct_sales_transactions(_events(spark, root))), "dashboard_sales")
+
+
+def stitch_users(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, shoppers.stitch_users(spark, _events(spark, root)), "shoppers")
+
+
+# Visits before this moment teach the model, later ones are scored, when no other is given.
+DEFAULT_SCORE_CUT = datetime(2026, 4, 15)
+
+
+def score_visits(spark: SparkSession, root: str, cut: datetime = DEFAULT_SCORE_CUT) -> DataFrame:
+    """Chance of a purchase for newer visits, by a model of past ones that is stored; no rows if there are no past ones."""
+    visits = _stored(spark, visit_scores.describe_visits(_events(spark, root)), "visits")
+    model = scratch_dir(spark, "visit-model")
+    if not visit_scores.fit_visits(visits, cut, model):
+        return spark.createDataFrame([], "session_id string, bought boolean, score double")
+    return visit_scores.score_visits(visits, cut, model)
+
+
 # Quality and monitoring
 
 
@@ -276,6 +302,18 @@ def delivery_stats(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.delivery_stats(_messages(spark, root))
 
 
+def trace_messages(spark: SparkSession, root: str) -> DataFrame:
+    return tracing.trace_messages(_messages(spark, root), _lake(spark, root))
+
+
+def reused_event_ids(spark: SparkSession, root: str) -> DataFrame:
+    return tracing.reused_event_ids(_messages(spark, root), _lake(spark, root))
+
+
+def payload_fields(spark: SparkSession, root: str) -> DataFrame:
+    return tracing.payload_fields(_messages(spark, root))
+
+
 # Jobs that store tables under a fresh folder of the checkpoint location
 
 

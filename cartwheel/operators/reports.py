@@ -162,3 +162,21 @@ def campaign_attribution(events: DataFrame) -> DataFrame:
     return both.agg(
         *[total[name].alias(name) for name in ("clicks", "purchases", "buyers")], from_units(total["units"]).alias("revenue")
     ).withColumn("revenue_per_click", safe_divide(F.col("revenue"), F.col("clicks")))
+
+
+def dashboard_sales(sales: DataFrame) -> DataFrame:
+    """Sales, buyers and revenue by every choice of day, location and product, down to the grand total.
+
+    ``by_date``, ``by_location`` and ``by_product`` tell a subtotal from a group of missing
+    values. Each buyer's sales are added up once, before the subtotals are formed.
+    """
+    keys = {"by_date": "sale_date", "by_location": "location", "by_product": "product_name"}
+    day = utc_date(F.col("transaction_time")).alias("sale_date")
+    buyers = sales.groupBy(day, "location", "product_name", "user_id").agg(F.count("*").alias("sales"), F.sum(to_units(F.col("revenue"))).alias("units"))
+    totals = buyers.cube(*keys.values()).agg(
+        *[(F.grouping(column) == 0).alias(flag) for flag, column in keys.items()],
+        F.sum("sales").alias("sales"),
+        F.count_distinct("user_id").alias("buyers"),
+        F.coalesce(from_units(F.sum("units")), F.lit(0.0)).alias("revenue"),
+    )
+    return totals.select(*keys, *keys.values(), "sales", "buyers", "revenue")
