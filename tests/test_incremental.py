@@ -78,3 +78,19 @@ def test_refresh_all_gates_reports(spark, workdir, lakes):
     gated = {name: (written, stored) for name, written, stored in refresh_all(spark, duplicated, workdir).rows}
     assert gated["rpt_top_products"] == (False, 2)
     assert gated["fct_user_sessions"][0] is True
+
+
+def test_slices_start_at_what_the_target_holds(spark):
+    events = stage_events(lake_rows(spark, GOLDEN + ARRIVALS))
+    held = stage_events(lake_rows(spark, GOLDEN))
+
+    def ids(rows):
+        return {r.event_id for r in rows.select("event_id").collect()}
+
+    on_last_day = {"e08", "e09", "e10", "e11", "e12", "e13", "e14", "e16", "e17"}
+    assert ids(incremental.incremental_by_date(events, held, "date_key")) == on_last_day
+    assert ids(incremental.incremental_by_date(events, held, "date_key", lookback_days=1)) == ids(events)
+    # An event at exactly the latest stored time is not later than it.
+    assert ids(incremental.incremental_by_timestamp(events, held, "occurred_at", "occurred_at")) == {"e17"}
+    for slice_of in (incremental.incremental_by_date(events, held.limit(0), "date_key"), incremental.incremental_by_timestamp(events, held.limit(0), "occurred_at", "occurred_at")):
+        assert ids(slice_of) == ids(events)
