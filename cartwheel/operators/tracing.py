@@ -39,6 +39,9 @@ def trace_messages(messages: DataFrame, lake: DataFrame) -> DataFrame:
     single = messages.groupBy("message_id").agg(F.count("*").alias("deliveries"), latest)
     judged = assess_messages(single.select("message_id", "deliveries", "latest.*"))
     judged = judged.withColumn("object_id", object_key(F.col("event_id")))
+    # The generator keeps the verdict's long expression from being repeated wherever its result is used.
+    columns = ["message_id", "deliveries", "publish_time", "data", "status", *OBJECT]
+    judged = judged.select(F.inline(F.array(F.struct(*columns))))
 
     # Combined before the shuffle, so that one path may hold any share of the messages.
     winner = F.max(F.struct("publish_time", "data", "message_id"))["message_id"].alias("winner")
