@@ -21,7 +21,6 @@ from cartwheel.functions.timeparse import to_instant, utc_date
 from cartwheel.operators import ingest as checks
 from cartwheel.plans.incremental import FACTS, fact_date, on_dates, refresh_days
 from cartwheel.plans.ingestion import recovered_objects, store_recovered
-from cartwheel.session import scratch_dir
 from cartwheel.sources import lake as lake_io
 from cartwheel.sources import quarantine, store
 
@@ -83,12 +82,6 @@ def backfill_day(spark: SparkSession, messages: DataFrame, lake_path: str, day:
     lake_io.replace_day(spark, objects, lake_path, written)
 
 
-def _staged(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
-    path = scratch_dir(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def _recovered_dates(spark: SparkSession, objects: DataFrame, lake_path: str) -> DataFrame:
     """Per UTC date of a recovered or replaced event: ``event_date, recovered_events, added_events``."""
     days = {tuple(row) for row in objects.select(*schemas.DATE_KEYS).distinct().collect()}  # bounded by the calendar
@@ -127,10 +120,10 @@ def repair_after_outage(spark: SparkSession, records: DataFrame, lake_path: str,
     replaced event how many events came back, how many of them the lake did not
     hold, the sales revenue before and after, and the restated rows of all facts.
     """
-    objects = _staged(spark, recovered_objects(records), "recovered-objects")
-    dates = _staged(spark, _recovered_dates(spark, objects, lake_path), "recovered-dates")
+    objects = store.staged(spark, recovered_objects(records), "recovered-objects")
+    dates = store.staged(spark, _recovered_dates(spark, objects, lake_path), "recovered-dates")
     days = {row[0] for row in dates.select("event_date").collect()}  # bounded by the calendar
-    old = {name: _staged(spark, rows, f"{name}-before") for name, rows in _facts_on(spark, warehouse, days).items()}
+    old = {name: store.staged(spark, rows, f"{name}-before") for name, rows in _facts_on(spark, warehouse, days).items()}
     store_recovered(spark, objects, lake_path)
     refresh_days(spark, lake_io.read_lake(spark, lake_path), warehouse, days)
     new = _facts_on(spark, warehouse, days)

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from cartwheel import schemas
 from cartwheel.functions.codec import encode_utf8_base64, lower_ascii, one_line
-from cartwheel.sources.store import add_rows, own_folder, read_table
+from cartwheel.sources.store import add_rows, own_folder, read_table, staged
 
 FILE_SCHEMA = T.StructType(
     [T.StructField("body", T.StringType())]
@@ -89,6 +89,28 @@ def _latest_versions(objects: DataFrame) -> DataFrame:
     return latest.select(*schemas.PARTITION_KEYS, *[F.col(f"_latest.{name}").alias(name) for name in ["publish_time", *carried]])
 
 
+def _key_hash() -> Column:
+    return F.xxhash64(*schemas.PARTITION_KEYS, object_key(F.col("event_id")))
+
+
+def repeated_keys(objects: DataFrame) -> DataFrame:
+    """``key_hash`` of the object keys with more than one version; rarely, of two keys that share a hash."""
+    return objects.groupBy(_key_hash().alias("key_hash")).count().where("count > 1").select("key_hash")
+
+
+def _merge_versions(spark: SparkSession, objects: DataFrame, busy: Column) -> DataFrame:
+    """``objects`` with the latest version only of each object that is stored where ``busy`` holds.
+
+    Most objects have a single version. So only hashes of the keys are shuffled to find
+    the others, and these alone are compared with their texts. The hashes are stored
+    first: Spark then knows how few they are and joins them without a shuffle.
+    """
+    repeated = staged(spark, repeated_keys(objects.where(busy)), "repeated-objects")
+    same = _key_hash() == F.col("key_hash")
+    latest = _latest_versions(objects.where(busy).join(repeated, same, "left_semi"))
+    return objects.join(repeated, same & busy, "left_anti").unionByName(latest)
+
+
 def _without_replaced(spark: SparkSession, path: str, objects: DataFrame) -> DataFrame:
     """``objects`` without those that the rebuild of their day has replaced."""
     replaced = read_table(spark, f"{path}/{REPLACED_DAYS}", REPLACED_SCHEMA)
@@ -113,12 +135,11 @@ def read_objects(spark: SparkSession, path: str, days: set[tuple[str, str, str]]
     busy = {place.groups()[1:] for place in places if place and int(place[1]) >= generation - 1}
     if days is not None:
         stored, busy = stored.where(_on_days(days)), busy & days
+    if busy:
+        stored = stored.unionByName(arrivals.where((F.col("generation") >= generation - 1) & _on_days(busy)).drop("generation"))
     objects = _without_replaced(spark, path, stored)
     if busy:
-        recent = arrivals.where((F.col("generation") >= generation - 1) & _on_days(busy)).drop("generation")
-        versions = stored.where(_on_days(busy)).unionByName(recent)
-        merged = _latest_versions(_without_replaced(spark, path, versions))
-        objects = objects.where(~_on_days(busy)).unionByName(merged)
+        objects = _merge_versions(spark, objects, _on_days(busy))
     erased = read_table(spark, f"{path}/{ERASED_USERS}", ERASED_SCHEMA)
     if erased is not None:
         published = F.coalesce("publish_time", "stored_at")

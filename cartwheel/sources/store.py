@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cartwheel.session import scratch_dir
+
 
 def _gathered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     """``df`` with each partition's rows brought together, so that a partition gets few files."""
@@ -61,6 +63,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def staged(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to the session's shared scratch folder and read back."""
+    path = scratch_dir(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame | None:
     """The stored table at ``path``, or None when nothing is stored there."""
     try:

@@ -172,6 +172,17 @@ def test_compaction_keeps_every_row(spark, workdir):
     assert before == after
 
 
+def test_only_objects_with_several_versions_are_compared(spark, workdir):
+    lake = f"{workdir}/lake"
+    write_new_lake(spark, message_rows(spark, [event(event_id=f"id-{n}") for n in range(5)]), lake)
+    run_ingest(spark, message_rows(spark, [event(event_id="id-3", user_id="u2"), event(event_id="new")], dt.datetime(2026, 5, 2)), lake)
+    users = {r.event_id: r.user_id for r in lake_io.read_lake(spark, lake).collect()}
+    assert users == {"id-0": "u1", "id-1": "u1", "id-2": "u1", "id-3": "u2", "id-4": "u1", "new": "u1"}
+    stored = spark.read.schema(lake_io.FILE_SCHEMA).parquet(lake)
+    arrivals = spark.read.schema(lake_io.FILE_SCHEMA).parquet(f"{lake}/{lake_io.ARRIVALS}").drop("generation", "write")
+    assert lake_io.repeated_keys(stored.unionByName(arrivals)).count() == 1
+
+
 def test_quarantine_retry_writes_once_and_no_path_writes_nothing(spark, workdir):
     messages = message_rows(spark, ["{bad", None])
     rejected = ingest.route_rejected(messages)
