@@ -49,6 +49,9 @@ STORED_COLUMNS = ["body"] + schemas.EVENT_FIELDS + schemas.DATE_KEYS + ["stored_
 # Upper bound on objects per lake file; large partitions are split into several files.
 MAX_RECORDS_PER_FILE = 2_000_000
 
+# Zstandard stores the ids that fill most of a body in about half of Snappy's space.
+FILE_OPTIONS = {"maxRecordsPerFile": MAX_RECORDS_PER_FILE, "compression": "zstd"}
+
 
 ARRIVALS, REPLACED_DAYS, ERASED_USERS, GENERATIONS = "_arrivals", "_replaced_days", "_erased_users", "_generations"
 
@@ -175,10 +178,11 @@ def read_raw(spark: SparkSession, path: str, event_type: str) -> DataFrame:
 _BODY_FIELDS = [name for name in schemas.EVENT_FIELDS if name != "event_type"]
 
 
-def body_fields(body: Column) -> list[Column]:
-    """The event fields of a stored body, read with the fixed schema (``event_type`` excluded)."""
-    parsed = F.from_json(body, schemas.EVENT_SCHEMA)
-    return [parsed.getField(name).alias(name) for name in _BODY_FIELDS]
+def _with_body_fields(objects: DataFrame) -> DataFrame:
+    """``objects`` with the event fields of their body, read with the fixed schema (``event_type`` excluded)."""
+    # The generator keeps the parse in one place; otherwise it would run once for every field.
+    parsed = objects.select("*", F.explode(F.array(F.from_json(one_line(F.col("body")), schemas.EVENT_SCHEMA))).alias("_parsed"))
+    return parsed.select(*objects.columns, *[F.col("_parsed").getField(name).alias(name) for name in _BODY_FIELDS])
 
 
 def write_lake(objects: DataFrame, path: str) -> None:
@@ -187,27 +191,34 @@ def write_lake(objects: DataFrame, path: str) -> None:
     ``objects`` holds ``body, event_type, year, month, day`` and optionally
     ``stored_at`` (the write time is used when absent), one row per object
     key. The event fields are taken from ``objects`` when it has them and
-    read from the body otherwise. The text of the message, ``data``, is stored
-    only where encoding the body does not give it again.
+    read from the body otherwise; lake rows without a body get the JSON of their
+    fields. The text of the message, ``data``, is stored only where encoding the
+    body does not give it again.
+
+    What follows from other columns is computed after each partition's rows were
+    brought together, so that it is not shuffled.
     """
+    if "data" in objects.columns:
+        objects = objects.withColumn("data", F.when(F.col("data") != encode_utf8_base64(one_line(F.col("body"))), F.col("data")))
+    objects = objects.hint("rebalance", *schemas.PARTITION_KEYS)
+    if "body" not in objects.columns:
+        objects = snapshot_objects(objects)
+    if not all(name in objects.columns for name in _BODY_FIELDS):
+        objects = _with_body_fields(objects.drop(*_BODY_FIELDS))
     stored_at = F.col("stored_at") if "stored_at" in objects.columns else F.current_timestamp()
-    body = one_line(F.col("body"))
     published = F.col("publish_time") if "publish_time" in objects.columns else F.lit(None)
-    sent = F.when(F.col("data") != encode_utf8_base64(body), F.col("data")) if "data" in objects.columns else F.lit(None)
-    has_fields = all(name in objects.columns for name in _BODY_FIELDS)
-    fields = [F.col(name) for name in _BODY_FIELDS] if has_fields else body_fields(body)
+    sent = F.col("data") if "data" in objects.columns else F.lit(None)
     rows = objects.select(
-        body.alias("body"),
-        *fields,
+        one_line(F.col("body")).alias("body"),
+        *_BODY_FIELDS,
         stored_at.alias("stored_at"),
         published.cast("timestamp").alias("publish_time"),
         sent.cast("string").alias("data"),
         *schemas.PARTITION_KEYS,
     )
     (
-        rows.hint("rebalance", *schemas.PARTITION_KEYS)
-        .write.mode("append")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        rows.write.mode("append")
+        .options(**FILE_OPTIONS)
         .partitionBy(*schemas.PARTITION_KEYS)
         .parquet(path)
     )
@@ -287,7 +298,7 @@ def _write_compacted(objects: DataFrame, target: str) -> None:
     (
         objects.hint("rebalance", *schemas.PARTITION_KEYS)
         .write.mode("errorifexists")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .options(**FILE_OPTIONS)
         .partitionBy(*schemas.PARTITION_KEYS)
         .parquet(target)
     )

@@ -183,6 +183,14 @@ def test_only_objects_with_several_versions_are_compared(spark, workdir):
     assert lake_io.repeated_keys(stored.unionByName(arrivals)).count() == 1
 
 
+def test_lake_rows_without_a_body_are_stored_with_the_json_of_their_fields(spark, workdir):
+    rows = lake_rows(spark, GOLDEN)
+    lake_io.write_lake(rows, f"{workdir}/rows")
+    lake_io.write_lake(lake_io.snapshot_objects(rows), f"{workdir}/objects")
+    found, expected = (sorted(lake_io.read_bodies(spark, f"{workdir}/{name}").collect(), key=str) for name in ("rows", "objects"))
+    assert found == expected and all(json.loads(r.body)["event_type"] == r.event_type for r in found)
+
+
 def test_quarantine_retry_writes_once_and_no_path_writes_nothing(spark, workdir):
     messages = message_rows(spark, ["{bad", None])
     rejected = ingest.route_rejected(messages)
