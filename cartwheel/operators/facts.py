@@ -249,18 +249,26 @@ def dim_users(events: DataFrame) -> DataFrame:
     """
     rows = with_ad_defaults(events.where(F.col("user_id").isNotNull()))
     timed = F.col("occurred_at").isNotNull()
-    first_click = F.min(F.when(timed & (F.col("event_type") == schemas.AD_CLICK), F.struct("occurred_at", "ad_source", "campaign_id")))
 
     def latest(name: str) -> Column:
-        return F.max(F.when(timed & F.col(name).isNotNull(), F.struct("occurred_at", name)))[name].alias(f"last_{name}")
+        return F.max(F.when(timed & F.col(name).isNotNull(), F.struct("occurred_at", name))).alias(name)
 
-    return rows.groupBy("user_id").agg(
+    # Grouping by visit first spares distinct counts, which copy and sort every row once for each of them.
+    visits = rows.groupBy("user_id", "session_id").agg(
+        F.sort_array(F.collect_set("date_key")).alias("days"),
         F.min("occurred_at").alias("first_seen_at"),
         F.max("occurred_at").alias("last_seen_at"),
-        F.count_distinct("session_id").alias("total_visits"),
-        F.count_distinct("date_key").alias("active_days"),
-        first_click["ad_source"].alias("first_ad_source"),
-        first_click["campaign_id"].alias("first_campaign_id"),
+        F.min(F.when(timed & (F.col("event_type") == schemas.AD_CLICK), F.struct("occurred_at", "ad_source", "campaign_id"))).alias("click"),
         latest("device"),
         latest("location"),
     )
+    return visits.groupBy("user_id").agg(
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        F.count("session_id").alias("total_visits"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("days")))).cast("long").alias("active_days"),
+        F.min("click")["ad_source"].alias("first_ad_source"),
+        F.min("click")["campaign_id"].alias("first_campaign_id"),
+        F.max("device")["device"].alias("last_device"),
+        F.max("location")["location"].alias("last_location"),
+    )

@@ -52,3 +52,11 @@ def test_purchases_go_to_the_latest_click_before_them(spark):
         ("unknown", "organic"): (1, 0, 0, 0.0, 0.0),
         (None, None): (0, 3, 2, 9.0, None),
     }
+
+
+def test_user_dimension_counts_visits_and_days_without_copying_rows(spark):
+    events = stage_events(lake_rows(spark, GOLDEN))
+    users = facts.dim_users(events)
+    assert "Expand" not in users._jdf.queryExecution().executedPlan().toString()
+    counted = events.where("user_id is not null").groupBy("user_id").agg(F.count_distinct("session_id"), F.count_distinct("date_key"))
+    assert sorted(users.select("user_id", "total_visits", "active_days").collect()) == sorted(counted.collect())
