@@ -1,8 +1,9 @@
 """The event lake: partitioned ``event_type=/year=/month=/day=`` folders of Parquet files.
 
-Every stored object keeps its whole one-line JSON ``body`` (unknown fields
-included) beside the event fields read from it with the fixed schema and
-its write time ``stored_at``. Models read only the columns they need, with
+Every stored object keeps the event fields of its one-line JSON body, read with the
+fixed schema, and its write time ``stored_at``. The body itself (unknown fields
+included) is stored only where the JSON of the fields does not give it again;
+readers get it whole in any case. Models read only the columns they need, with
 filters pushed to the scan, instead of parsing JSON on every read. Writes
 are rebalanced by partition, so files have a useful size instead of one
 object per event.
@@ -71,6 +72,17 @@ def object_key(event_id: Column) -> Column:
     return F.coalesce(event_id, F.lit(MISSING_ID_KEY))
 
 
+def _fields_json() -> Column:
+    """The JSON of an object's non-NULL event fields; an empty event type is NULL, as its folder reads back."""
+    fields = [F.nullif(F.col(name), F.lit("")).alias(name) if name == "event_type" else F.col(name) for name in schemas.EVENT_FIELDS]
+    return F.to_json(F.struct(*fields))
+
+
+def _whole_body() -> Column:
+    """The body of a stored object."""
+    return F.coalesce(F.col("body"), _fields_json())
+
+
 def _generation(spark: SparkSession, path: str) -> tuple[int, str]:
     """Number and folder of the lake's latest complete copy; the lake folder itself before any compaction."""
     written = read_table(spark, f"{path}/{GENERATIONS}/written", GENERATION_SCHEMA)
@@ -85,7 +97,7 @@ def _on_days(days: set[tuple[str, str, str]]) -> Column:
 
 def _latest_versions(objects: DataFrame) -> DataFrame:
     """One row per object key: the version published last, of equal times the one with the greater message text."""
-    sent = F.coalesce(F.col("data"), encode_utf8_base64(F.col("body")))
+    sent = F.coalesce(F.col("data"), encode_utf8_base64(_whole_body()))
     carried = ["stored_at", *[name for name in FILE_SCHEMA.fieldNames() if name not in ["publish_time", "stored_at", *schemas.PARTITION_KEYS]]]
     version = F.struct("publish_time", sent.alias("_sent"), *carried)
     latest = objects.groupBy(*schemas.PARTITION_KEYS, object_key(F.col("event_id")).alias("_key")).agg(F.max(version).alias("_latest"))
@@ -126,7 +138,12 @@ def _without_replaced(spark: SparkSession, path: str, objects: DataFrame) -> Dat
 
 
 def read_objects(spark: SparkSession, path: str, days: set[tuple[str, str, str]] | None = None) -> DataFrame:
-    """The latest version of every lake object with all stored columns, of all written days or of ``days``.
+    """The latest version of every lake object with its body and all stored columns, of all written days or of ``days``."""
+    return _stored_objects(spark, path, days).withColumn("body", _whole_body())
+
+
+def _stored_objects(spark: SparkSession, path: str, days: set[tuple[str, str, str]] | None = None) -> DataFrame:
+    """``read_objects`` with the body as it is stored: NULL where the fields give it.
 
     Objects of days without arrivals are scanned as they are. Filters on the
     partition columns reach all scans.
@@ -208,8 +225,9 @@ def write_lake(objects: DataFrame, path: str) -> None:
     stored_at = F.col("stored_at") if "stored_at" in objects.columns else F.current_timestamp()
     published = F.col("publish_time") if "publish_time" in objects.columns else F.lit(None)
     sent = F.col("data") if "data" in objects.columns else F.lit(None)
+    body = one_line(F.col("body"))
     rows = objects.select(
-        one_line(F.col("body")).alias("body"),
+        F.when(~body.eqNullSafe(_fields_json()), body).alias("body"),
         *_BODY_FIELDS,
         stored_at.alias("stored_at"),
         published.cast("timestamp").alias("publish_time"),
@@ -313,7 +331,7 @@ def fold_arrivals(spark: SparkSession, path: str) -> None:
     """
     generation = _generation(spark, path)[0]
     folder = f"generation-{uuid4().hex[:12]}"
-    _write_compacted(read_objects(spark, path), f"{path}/{GENERATIONS}/{folder}")
+    _write_compacted(_stored_objects(spark, path), f"{path}/{GENERATIONS}/{folder}")
     row = spark.createDataFrame([(generation + 1, folder)], GENERATION_SCHEMA)
     add_rows(row, f"{path}/{GENERATIONS}/written")
 
@@ -325,5 +343,5 @@ def compact_lake(spark: SparkSession, source: str, target: str) -> DataFrame:
     ``target``; use ``fold_arrivals`` for a lake that is in use. Every column,
     ``stored_at`` included, is carried over. Returns ``target`` read back.
     """
-    _write_compacted(read_objects(spark, source), target)
+    _write_compacted(_stored_objects(spark, source), target)
     return read_lake(spark, target)

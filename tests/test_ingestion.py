@@ -191,6 +191,20 @@ def test_lake_rows_without_a_body_are_stored_with_the_json_of_their_fields(spark
     assert found == expected and all(json.loads(r.body)["event_type"] == r.event_type for r in found)
 
 
+def test_a_body_is_stored_only_where_the_fields_do_not_give_it(spark, workdir):
+    plain = '{"event_id":"id-1","event_type":"page_view","user_id":"u1","timestamp":"2026-01-19T12:00:00","price":2.5}'
+    bodies = [plain, plain.replace("id-1", "id-2").replace("}", ',"unknown":1}'), plain.replace("id-1", "id-3").replace(":2.5", ":2.50")]
+    lake = f"{workdir}/lake"
+    write_new_lake(spark, message_rows(spark, bodies), lake)
+    run_ingest(spark, message_rows(spark, [plain.replace("id-1", "id-2")]), lake)
+    stored = spark.read.schema(lake_io.FILE_SCHEMA).parquet(lake)
+    assert {r.event_id: r.body for r in stored.collect()} == {"id-1": None, "id-2": bodies[1], "id-3": bodies[2]}
+    lake_io.compact_lake(spark, lake, f"{workdir}/compacted")
+    for path in (lake, f"{workdir}/compacted"):
+        found = {r.event_id: r.body for r in lake_io.read_bodies(spark, path).collect()}
+        assert set(found) == {"id-1", "id-2", "id-3"} and found["id-1"] == plain and found["id-3"] == bodies[2]
+
+
 def test_quarantine_retry_writes_once_and_no_path_writes_nothing(spark, workdir):
     messages = message_rows(spark, ["{bad", None])
     rejected = ingest.route_rejected(messages)
