@@ -123,7 +123,8 @@ def _merge_versions(spark: SparkSession, objects: DataFrame, busy: Column) -> Da
     repeated = staged(spark, repeated_keys(objects.where(busy)), "repeated-objects")
     same = _key_hash() == F.col("key_hash")
     latest = _latest_versions(objects.where(busy).join(repeated, same, "left_semi"))
-    return objects.join(repeated, same & busy, "left_anti").unionByName(latest)
+    # Apart, so that the other days are not shuffled where there are too many hashes to send to every task.
+    return objects.where(~busy).unionByName(objects.where(busy).join(repeated, same, "left_anti")).unionByName(latest)
 
 
 def _without_replaced(spark: SparkSession, path: str, objects: DataFrame) -> DataFrame:

@@ -183,6 +183,16 @@ def test_only_objects_with_several_versions_are_compared(spark, workdir):
     assert lake_io.repeated_keys(stored.unionByName(arrivals)).count() == 1
 
 
+def test_days_without_arrivals_stay_out_of_the_comparison_of_versions(spark, workdir):
+    lake = f"{workdir}/lake"
+    write_new_lake(spark, message_rows(spark, [event(), event(event_id="id-2", timestamp="2026-01-20T12:00:00")]), lake)
+    run_ingest(spark, message_rows(spark, [event(user_id="u2")]), lake)
+    objects = lake_io.read_lake(spark, lake)
+    joins = [line for line in objects._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftAnti" in line]
+    assert joins and not any("concat_ws" in line for line in joins)  # the days are chosen before the join, not by it
+    assert {r.event_id for r in objects.collect()} == {"id-1", "id-2"}
+
+
 def test_lake_rows_without_a_body_are_stored_with_the_json_of_their_fields(spark, workdir):
     rows = lake_rows(spark, GOLDEN)
     lake_io.write_lake(rows, f"{workdir}/rows")
