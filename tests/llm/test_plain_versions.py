@@ -54,6 +54,17 @@ class PlainKatz:
 
 @pytest.mark.parametrize("order", [2, 3])
 def test_language_scores(spark, order):
+    check_language_scores(spark, order)
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_scores_with_shared_and_unranked_words(spark, order, monkeypatch):
+    monkeypatch.setattr(katz, "RANKED_WORDS", 9)
+    monkeypatch.setattr(katz, "TOKENS_PER_BUCKET", 40)
+    check_language_scores(spark, order)
+
+
+def check_language_scores(spark, order):
     texts = draw_texts(120, 3)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     tokens = [["<start>", *(text or "").encode().lower().split(), "<end>"] for text in texts]
