@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from cartwheel.llm import exact_dedup, line_dedup, quality_rules, simhash
 from cartwheel.llm.cuckoo import CuckooFilter
@@ -129,6 +130,15 @@ def test_repeated_lines_match_all_pairs(spark):
     assert {r.doc_id: r.removed for r in found} == expected
 
 
+def test_near_lines_meet_at_one_key():
+    """Lines that share several keys are compared, and their words sent, for the first of these only."""
+    keys = [3, 5, 8, 9]
+    rows = [{"key": key, "line": line, "words": 30, "low": 7, "high": 1, "rarest": keys} for key in keys for line in (1, 2)]
+    rows.append({"key": 8, "line": 4, "words": 30, "low": 7, "high": 1, "rarest": [8, 99, 99, 99]})
+    met = line_dedup._partner_task(pa.Table.from_pylist(rows)).to_pylist()
+    assert {(r["key"], r["of_line"]) for r in met} == {(3, 1), (3, 2), (8, 1), (8, 2), (8, 4)}
+
+
 def test_texts_lose_their_repeated_lines(spark):
     rows = [(1, "a b\n\nc d", "x"), (2, "e f\na b\n\ng h", "y"), (2, "i j\nk l", "z"), (3, None, "x")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, removed string")
