@@ -218,7 +218,11 @@ def write_lake(objects: DataFrame, path: str) -> None:
     """
     if "data" in objects.columns:
         objects = objects.withColumn("data", F.when(F.col("data") != encode_utf8_base64(one_line(F.col("body"))), F.col("data")))
-    objects = objects.hint("rebalance", *schemas.PARTITION_KEYS)
+    write_objects(objects.hint("rebalance", *schemas.PARTITION_KEYS), path)
+
+
+def write_objects(objects: DataFrame, path: str) -> None:
+    """``write_lake`` for rows that are already distributed: each task adds a file to every partition it has rows of."""
     if "body" not in objects.columns:
         objects = snapshot_objects(objects)
     if not all(name in objects.columns for name in _BODY_FIELDS):
